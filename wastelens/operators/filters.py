@@ -78,3 +78,42 @@ def assign_loss_reason(records: DataFrame) -> DataFrame:
 def preview_records(records: DataFrame, n: int = 20) -> DataFrame:
     """Up to `n` dated records, any of them: what the report job prints before asking for a period."""
     return with_period(records).limit(n)
+
+
+# Reference SQL (DuckDB, over a view named waste_records) of the record-level steps.
+DATED_RECORDS_SQL = """
+SELECT *, substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month
+FROM waste_records
+"""
+
+RECORDS_OF_YEAR_SQL = """
+SELECT *, substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month
+FROM waste_records
+WHERE substring(timestamp, 7, 4) = '{year}'
+"""
+
+RECORDS_OF_MONTH_ALL_YEARS_SQL = """
+SELECT *, substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month
+FROM waste_records
+WHERE substring(timestamp, 1, 2) = lpad('{month}', 2, '0')
+"""
+
+PRE_CONSUMER_RECORDS_SQL = "SELECT * FROM waste_records WHERE wasteType = 'Pre-consumer'"
+
+POST_CONSUMER_RECORDS_SQL = "SELECT * FROM waste_records WHERE wasteType = 'Post-consumer'"
+
+RECORDS_OF_CATEGORIES_SQL = "SELECT * FROM waste_records WHERE foodCategory IN ({labels})"
+
+RECORDS_OF_REASONS_SQL = "SELECT * FROM waste_records WHERE lossReason IN ({labels})"
+
+DERIVED_WASTE_TYPE_SQL = """
+SELECT *, CASE WHEN foodCategory IS NOT DISTINCT FROM 'Prepared Meal'
+               THEN 'Post-consumer' ELSE 'Pre-consumer' END AS derivedWasteType
+FROM waste_records
+"""
+
+ASSIGNED_LOSS_REASON_SQL = """
+SELECT *, CASE WHEN wasteType IS NOT DISTINCT FROM 'Post-consumer'
+               THEN 'Customer Meal Disposal' ELSE lossReason END AS assignedLossReason
+FROM waste_records
+"""

@@ -70,3 +70,55 @@ def duplicate_records_report(records: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
+
+
+# Reference SQL (DuckDB, over a view named waste_records) of the quality views.
+REPEATED_RECORDS_SQL = """
+SELECT timestamp, recordedBy, storeId, foodCategory, wasteType, lossReason, quantity, count(*) AS copies
+FROM waste_records GROUP BY ALL HAVING count(*) > 1
+"""
+
+_LABEL_ISSUE_COUNTS = [
+    ("timestamp", "null", "timestamp IS NULL"),
+    ("timestamp", "bad_shape", "timestamp IS NOT NULL AND NOT shape_ok"),
+    ("timestamp", "impossible_date", "shape_ok AND NOT valid"),
+    ("storeId", "null", "storeId IS NULL"),
+    ("quantity", "null", "quantity IS NULL"),
+    ("quantity", "negative", "quantity < 0"),
+    ("quantity", "zero", "quantity = 0"),
+    *[
+        (c, issue, cond.format(c=c))
+        for c in ("recordedBy", "foodCategory", "wasteType", "lossReason")
+        for issue, cond in (
+            ("null", "{c} IS NULL"),
+            ("padded", "{c} <> trim({c})"),
+            ("empty", "trim({c}) = ''"),
+        )
+    ],
+    ("wasteType", "unknown", "wasteType IS NOT NULL AND wasteType NOT IN ('Pre-consumer', 'Post-consumer')"),
+    (
+        "wasteType",
+        "mismatch",
+        "(wasteType = 'Post-consumer' AND foodCategory IS DISTINCT FROM 'Prepared Meal')"
+        " OR (wasteType = 'Pre-consumer' AND foodCategory IS NOT DISTINCT FROM 'Prepared Meal')",
+    ),
+    ("lossReason", "mismatch", "wasteType = 'Post-consumer' AND lossReason IS DISTINCT FROM 'Customer Meal Disposal'"),
+]
+
+LABEL_ISSUE_COUNTS_SQL = (
+    r"""
+WITH f AS (
+  SELECT *,
+    coalesce(regexp_matches(timestamp, '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$'), false) AS shape_ok,
+    coalesce(regexp_matches(timestamp, '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$')
+      AND try_strptime(substring(timestamp, 1, 10), '%m/%d/%Y') IS NOT NULL
+      AND TRY_CAST(regexp_extract(timestamp, ' ([0-9]{1,2}):', 1) AS INTEGER) <= 23
+      AND TRY_CAST(regexp_extract(timestamp, ':([0-9]{1,2}):', 1) AS INTEGER) <= 59
+      AND TRY_CAST(regexp_extract(timestamp, ':([0-9]{1,2})$', 1) AS INTEGER) <= 59, false) AS valid
+  FROM waste_records)
+"""
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS columnName, '{i}' AS issue, count(*) FILTER (WHERE coalesce({cond}, false)) AS rows FROM f"
+        for c, i, cond in _LABEL_ISSUE_COUNTS
+    )
+)

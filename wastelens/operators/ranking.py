@@ -32,3 +32,17 @@ def heaviest_disposals(records: DataFrame, n: int = 5) -> DataFrame:
         .filter(F.col("rank") <= n)
         .select("year", "month", "rank", *RECORD_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB, over a view named waste_records): the n heaviest disposals per month.
+HEAVIEST_PER_MONTH_SQL = """
+WITH d AS (SELECT *, substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month FROM waste_records
+           WHERE quantity IS NOT NULL AND regexp_matches(substring(timestamp, 7, 4), '^[0-9]{{4}}$')
+             AND substring(timestamp, 1, 2) IN ('01','02','03','04','05','06','07','08','09','10','11','12')),
+r AS (SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY quantity DESC,
+        timestamp ASC NULLS LAST, storeId ASC NULLS LAST, recordedBy ASC NULLS LAST, foodCategory ASC NULLS LAST,
+        wasteType ASC NULLS LAST, lossReason ASC NULLS LAST) AS rank FROM d)
+SELECT year, month, CAST(rank AS INTEGER) AS rank, timestamp, recordedBy, storeId, foodCategory, wasteType,
+       lossReason, quantity
+FROM r WHERE rank <= {n}
+"""

@@ -88,3 +88,45 @@ def top_stores_by_month(records: DataFrame, k: int = 10) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("year", "month", "rank", "storeId", "totalQuantity")
     )
+
+
+# Reference SQL (DuckDB, over a view named waste_records) of the per-store views.
+STORE_TOTALS_SQL = """
+SELECT storeId, count(*) AS records,
+  CAST(sum(CASE WHEN wasteType = 'Pre-consumer' THEN quantity END) AS BIGINT) AS preConsumerOunces,
+  CAST(sum(CASE WHEN wasteType = 'Post-consumer' THEN quantity END) AS BIGINT) AS postConsumerOunces,
+  CAST(sum(CASE WHEN wasteType IS NULL OR wasteType NOT IN ('Pre-consumer', 'Post-consumer')
+                THEN quantity END) AS BIGINT) AS otherOunces,
+  CAST(sum(quantity) AS BIGINT) AS totalOunces
+FROM waste_records GROUP BY storeId
+"""
+
+STORE_MONTH_TOTALS_SQL = """
+SELECT storeId, substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month,
+       count(*) AS records, CAST(sum(quantity) AS BIGINT) AS totalOunces
+FROM waste_records GROUP BY ALL
+"""
+
+STORE_RECORDER_TOTALS_SQL = """
+SELECT storeId, recordedBy, count(*) AS records, CAST(sum(quantity) AS BIGINT) AS totalOunces
+FROM waste_records GROUP BY storeId, recordedBy
+"""
+
+TOP_REASONS_PER_STORE_SQL = """
+WITH s AS (
+  SELECT storeId, lossReason, CAST(sum(quantity) AS BIGINT) AS totalQuantity FROM waste_records
+  WHERE storeId IS NOT NULL AND lossReason IS NOT NULL GROUP BY storeId, lossReason
+  HAVING sum(quantity) IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY storeId ORDER BY totalQuantity DESC, lossReason ASC) AS rank FROM s)
+SELECT storeId, CAST(rank AS INTEGER) AS rank, lossReason, totalQuantity FROM r WHERE rank <= {k}
+"""
+
+TOP_STORES_PER_MONTH_SQL = """
+WITH d AS (SELECT substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month, storeId, quantity
+           FROM waste_records),
+s AS (SELECT year, month, storeId, CAST(sum(quantity) AS BIGINT) AS totalQuantity FROM d
+      WHERE regexp_matches(year, '^[0-9]{{4}}$') AND month IN ('01','02','03','04','05','06','07','08','09','10','11','12')
+        AND storeId IS NOT NULL AND quantity IS NOT NULL GROUP BY year, month, storeId),
+r AS (SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY totalQuantity DESC, storeId ASC) AS rank FROM s)
+SELECT year, month, CAST(rank AS INTEGER) AS rank, storeId, totalQuantity FROM r WHERE rank <= {k}
+"""

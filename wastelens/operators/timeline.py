@@ -108,3 +108,75 @@ def recording_gaps_by_store(records: DataFrame) -> DataFrame:
         F.lpad((F.floor(F.col("g") / 12)).cast("string"), 4, "0").alias("year"),
         F.format_string("%02d", (F.col("g") % 12 + 1).cast("int")).alias("month"),
     )
+
+
+# Reference SQL (DuckDB, over a view named waste_records) of the time views.
+_CALENDAR_ROWS = """
+  SELECT *, substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month FROM waste_records
+  WHERE regexp_matches(substring(timestamp, 7, 4), '^[0-9]{4}$')
+    AND substring(timestamp, 1, 2) IN ('01','02','03','04','05','06','07','08','09','10','11','12')
+"""
+
+# Valid record timestamps: shape, real date, hour 0-23, minute and second 0-59.
+_VALID_TIMESTAMPS = r"""
+  SELECT *, try_strptime(substring(timestamp, 1, 10), '%m/%d/%Y')::DATE AS day,
+         TRY_CAST(regexp_extract(timestamp, ' ([0-9]{1,2}):', 1) AS INTEGER) AS hour
+  FROM waste_records
+  WHERE regexp_matches(timestamp, '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$')
+    AND try_strptime(substring(timestamp, 1, 10), '%m/%d/%Y') IS NOT NULL
+    AND TRY_CAST(regexp_extract(timestamp, ' ([0-9]{1,2}):', 1) AS INTEGER) <= 23
+    AND TRY_CAST(regexp_extract(timestamp, ':([0-9]{1,2}):', 1) AS INTEGER) <= 59
+    AND TRY_CAST(regexp_extract(timestamp, ':([0-9]{1,2})$', 1) AS INTEGER) <= 59
+"""
+
+MONTH_WASTE_TYPE_TRENDS_SQL = """
+SELECT substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month, wasteType,
+       count(*) AS records, CAST(sum(quantity) AS BIGINT) AS totalOunces
+FROM waste_records GROUP BY ALL
+"""
+
+YEAR_TO_DATE_OUNCES_SQL = (
+    "WITH c AS (" + _CALENDAR_ROWS + """),
+m AS (SELECT year, month, CAST(sum(quantity) AS BIGINT) AS monthQuantity FROM c GROUP BY year, month)
+SELECT year, month, monthQuantity,
+       CAST(sum(monthQuantity) OVER (PARTITION BY year ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS BIGINT) AS yearToDate
+FROM m
+"""
+)
+
+CATEGORY_YEAR_OVER_YEAR_SQL = """
+WITH y AS (
+  SELECT foodCategory, substring(timestamp, 7, 4) AS year, CAST(sum(quantity) AS BIGINT) AS totalQuantity
+  FROM waste_records WHERE regexp_matches(substring(timestamp, 7, 4), '^[0-9]{4}$') GROUP BY ALL)
+SELECT a.foodCategory, a.year, a.totalQuantity, b.totalQuantity AS priorYearQuantity,
+       a.totalQuantity - b.totalQuantity AS change
+FROM y a LEFT JOIN y b
+  ON a.foodCategory IS NOT DISTINCT FROM b.foodCategory AND CAST(b.year AS INTEGER) = CAST(a.year AS INTEGER) - 1
+"""
+
+STORE_DAY_TOTALS_SQL = (
+    "WITH v AS (" + _VALID_TIMESTAMPS + """)
+SELECT storeId, day, count(*) AS records, CAST(sum(quantity) AS BIGINT) AS totalOunces,
+       CAST(sum(CASE WHEN wasteType = 'Pre-consumer' THEN quantity END) AS BIGINT) AS preConsumerOunces
+FROM v WHERE storeId IS NOT NULL GROUP BY storeId, day
+"""
+)
+
+HOUR_OF_DAY_TOTALS_SQL = (
+    "WITH v AS (" + _VALID_TIMESTAMPS + """)
+SELECT hour, wasteType, count(*) AS records, CAST(sum(quantity) AS BIGINT) AS totalOunces
+FROM v GROUP BY hour, wasteType
+"""
+)
+
+STORE_MONTH_GAPS_SQL = (
+    "WITH c AS (" + _CALENDAR_ROWS + """),
+m AS (SELECT DISTINCT storeId, CAST(year AS INTEGER) * 12 + CAST(month AS INTEGER) - 1 AS m FROM c
+      WHERE storeId IS NOT NULL),
+b AS (SELECT storeId, min(m) AS lo, max(m) AS hi FROM m GROUP BY storeId),
+g AS (SELECT storeId, unnest(generate_series(lo, hi)) AS m FROM b)
+SELECT g.storeId, lpad(CAST(g.m // 12 AS VARCHAR), 4, '0') AS year, lpad(CAST(g.m % 12 + 1 AS VARCHAR), 2, '0') AS month
+FROM g ANTI JOIN m ON g.storeId = m.storeId AND g.m = m.m
+"""
+)

@@ -106,3 +106,36 @@ def category_reason_matrix(records: DataFrame) -> DataFrame:
     return records.groupBy("foodCategory", "lossReason").agg(
         F.count(F.lit(1)).alias("records"), F.sum("quantity").cast("bigint").alias("totalQuantity")
     )
+
+
+# Reference SQL (DuckDB, over a view named waste_records) of the totals.
+OUNCES_BY_WASTE_TYPE_SQL = """
+SELECT wasteType, CAST(sum(quantity) AS BIGINT) AS totalQuantity FROM waste_records GROUP BY wasteType
+"""
+
+OUNCES_BY_FOOD_CATEGORY_SQL = """
+SELECT foodCategory, CAST(sum(quantity) AS BIGINT) AS totalQuantity FROM waste_records GROUP BY foodCategory
+"""
+
+OUNCES_BY_LOSS_REASON_SQL = """
+SELECT lossReason, CAST(sum(quantity) AS BIGINT) AS totalQuantity FROM waste_records GROUP BY lossReason
+"""
+
+OUNCES_IN_MASS_UNITS_SQL = """
+SELECT wasteType, t AS totalQuantity, t / 16.0 AS pounds, t / 32000.0 AS shortTons,
+       CAST(t AS DOUBLE) * 0.028349523125 AS kilograms
+FROM (SELECT wasteType, CAST(sum(quantity) AS BIGINT) AS t FROM waste_records GROUP BY wasteType)
+"""
+
+CATEGORY_SHARE_SQL = """
+WITH c AS (SELECT foodCategory, CAST(sum(quantity) AS BIGINT) AS t FROM waste_records GROUP BY foodCategory),
+     g AS (SELECT CAST(sum(quantity) AS BIGINT) AS total FROM waste_records)
+SELECT foodCategory, t AS totalQuantity,
+       CASE WHEN g.total IS NULL OR g.total = 0 THEN NULL ELSE CAST(t AS DOUBLE) / g.total END AS share
+FROM c, g
+"""
+
+CATEGORY_REASON_PAIRS_SQL = """
+SELECT foodCategory, lossReason, count(*) AS records, CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM waste_records GROUP BY foodCategory, lossReason
+"""

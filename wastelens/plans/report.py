@@ -207,3 +207,36 @@ def run_report_job(
     report = build_report(read_waste_csv(spark, input_path), year, month)
     write_report_csv(report, output_dir, mode=mode)
     return report.summary
+
+
+# Reference SQL (DuckDB, over a view named waste_records) of the all-time summary,
+# the all-time per-store report and every month's report.
+ALL_TIME_SUMMARY_SQL = """
+SELECT 'wasteType' AS dimension, wasteType AS label, CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM waste_records GROUP BY wasteType
+UNION ALL
+SELECT 'foodCategory', foodCategory, CAST(sum(quantity) AS BIGINT) FROM waste_records GROUP BY foodCategory
+UNION ALL
+SELECT 'lossReason', lossReason, CAST(sum(quantity) AS BIGINT) FROM waste_records GROUP BY lossReason
+"""
+
+ALL_TIME_STORE_REPORT_SQL = """
+SELECT storeId, 'wasteType' AS dimension, wasteType AS label, CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM waste_records GROUP BY storeId, wasteType
+UNION ALL
+SELECT storeId, 'foodCategory', foodCategory, CAST(sum(quantity) AS BIGINT) FROM waste_records GROUP BY storeId, foodCategory
+UNION ALL
+SELECT storeId, 'lossReason', lossReason, CAST(sum(quantity) AS BIGINT) FROM waste_records GROUP BY storeId, lossReason
+"""
+
+EVERY_MONTH_REPORT_SQL = """
+WITH d AS (SELECT *, substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month FROM waste_records)
+SELECT year, month, 'wasteType' AS dimension, wasteType AS label, CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM d GROUP BY year, month, wasteType
+UNION ALL
+SELECT year, month, 'foodCategory', foodCategory, CAST(sum(quantity) AS BIGINT)
+FROM d WHERE wasteType = 'Pre-consumer' GROUP BY year, month, foodCategory
+UNION ALL
+SELECT year, month, 'lossReason', lossReason, CAST(sum(quantity) AS BIGINT)
+FROM d WHERE wasteType = 'Pre-consumer' GROUP BY year, month, lossReason
+"""
