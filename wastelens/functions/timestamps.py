@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_SHAPE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+TIMESTAMP_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,10 +23,6 @@ def has_timestamp_shape(timestamp: Column | str = "timestamp") -> Column:
     return F.coalesce(_col(timestamp).rlike(TIMESTAMP_SHAPE), F.lit(False))
 
 
-def _part(ts: Column, shape_ok: Column, group: int) -> Column:
-    return F.when(shape_ok, F.regexp_extract(ts, TIMESTAMP_SHAPE, group).cast("int"))
-
-
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The DATE of year, month and day, or null when they name no real calendar day."""
     month_ok = month.between(1, 12) & year.between(1, 9999)
@@ -39,21 +35,18 @@ def parse_record_timestamp(timestamp: Column | str = "timestamp") -> Column:
     """Struct (shape_ok, valid, day DATE, hour, minute, second) of a record timestamp.
 
     valid is true only for a well-shaped text naming a real date and time; day
-    and the time fields are null unless valid.
+    and the time fields are null unless valid. The expression stays small on
+    purpose (one regular expression, one date parse, one split), because the
+    optimizer inlines each field wherever it is used.
     """
     ts = _col(timestamp)
     shape_ok = has_timestamp_shape(ts)
-    month, day, year = (_part(ts, shape_ok, i) for i in (1, 2, 3))
-    hour, minute, second = (_part(ts, shape_ok, i) for i in (4, 5, 6))
-    date = calendar_date(year, month, day)
-    valid = (
-        shape_ok
-        & date.isNotNull()
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-        & second.between(0, 59)
+    date = F.when(shape_ok, F.try_to_date(F.substring(ts, 1, 10), "MM/dd/yyyy"))
+    clock = F.split(F.substring(ts, 12, 8), ":")
+    hour, minute, second = (F.when(shape_ok, clock[i].cast("int")) for i in range(3))
+    valid = F.coalesce(
+        shape_ok & date.isNotNull() & (hour <= 23) & (minute <= 59) & (second <= 59), F.lit(False)
     )
-    valid = F.coalesce(valid, F.lit(False))
     return F.struct(
         shape_ok.alias("shape_ok"),
         valid.alias("valid"),
@@ -62,14 +55,3 @@ def parse_record_timestamp(timestamp: Column | str = "timestamp") -> Column:
         F.when(valid, minute).alias("minute"),
         F.when(valid, second).alias("second"),
     )
-
-
-def event_time(timestamp: Column | str = "timestamp") -> Column:
-    """TIMESTAMP of a valid record timestamp (no zone, read as UTC), else null."""
-    p = parse_record_timestamp(timestamp)
-    return F.when(
-        p["valid"],
-        F.make_timestamp_ntz(
-            F.year(p["day"]), F.month(p["day"]), F.dayofmonth(p["day"]), p["hour"], p["minute"], p["second"]
-        ),
-    )
