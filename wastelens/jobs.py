@@ -386,3 +386,27 @@ def incremental_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFram
     for batch in (first, second, third, second):
         feed_plans.merge_monthly_totals(spark, batch, state_dir)
     return feed_plans.read_monthly_totals(spark, state_dir)
+
+
+# --- the report job over typed records ----------------------------------------------
+
+
+def _report_job(spark: SparkSession, tables_dir: str, name: str, year: int | None, month: int | None) -> DataFrame:
+    report = report_plans.build_report(_records(spark, tables_dir), year, month)
+    report_plans.write_report_csv(report, new_output_dir(spark, name))
+    return report.summary
+
+
+def report_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the all-time report's five CSV files; return its totals as one table."""
+    return _report_job(spark, tables_dir, "report-all-time", None, None)
+
+
+def report_year(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Write one year's report (default 2021) as five CSV files; return its totals."""
+    return _report_job(spark, tables_dir, "report-year", year, None)
+
+
+def report_month(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Write one month's report (default March 2021) as five CSV files; return its totals."""
+    return _report_job(spark, tables_dir, "report-month", year, month)

@@ -229,6 +229,18 @@ UNION ALL
 SELECT storeId, 'lossReason', lossReason, CAST(sum(quantity) AS BIGINT) FROM waste_records GROUP BY storeId, lossReason
 """
 
+# A year's (or a month's) summary; with a month, only pre-consumer rows count toward
+# the food-category and loss-reason totals ({pre_only}).
+PERIOD_SUMMARY_SQL = """
+WITH p AS (SELECT * FROM waste_records WHERE substring(timestamp, 7, 4) = '{year}' {month_filter})
+SELECT 'wasteType' AS dimension, wasteType AS label, CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM p GROUP BY wasteType
+UNION ALL
+SELECT 'foodCategory', foodCategory, CAST(sum(quantity) AS BIGINT) FROM p WHERE true {pre_only} GROUP BY foodCategory
+UNION ALL
+SELECT 'lossReason', lossReason, CAST(sum(quantity) AS BIGINT) FROM p WHERE true {pre_only} GROUP BY lossReason
+"""
+
 EVERY_MONTH_REPORT_SQL = """
 WITH d AS (SELECT *, substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month FROM waste_records)
 SELECT year, month, 'wasteType' AS dimension, wasteType AS label, CAST(sum(quantity) AS BIGINT) AS totalQuantity
