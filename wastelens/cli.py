@@ -36,7 +36,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"wastelens-{args.command}").getOrCreate()
+    existing = SparkSession.getActiveSession()
+    spark = existing or SparkSession.builder.appName(f"wastelens-{args.command}").getOrCreate()
     try:
         if args.command == "report":
             from wastelens.plans.report import build_report, write_report_csv
@@ -50,7 +51,8 @@ def main(argv: list[str] | None = None) -> int:
 
             print(run_mock_records_job(spark, args.n, args.output, args.seed))
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
     return 0
 
 

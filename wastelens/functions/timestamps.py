@@ -35,22 +35,22 @@ def parse_record_timestamp(timestamp: Column | str = "timestamp") -> Column:
     """Struct (shape_ok, valid, day DATE, hour, minute, second) of a record timestamp.
 
     valid is true only for a well-shaped text naming a real date and time; day
-    and the time fields are null unless valid. The expression stays small on
-    purpose (one regular expression, one date parse, one split), because the
-    optimizer inlines each field wherever it is used.
+    and the time fields are null unless valid. `day` carries the whole test
+    (it is null exactly when the timestamp is invalid) and the other fields
+    derive from it, so the regular expression and the date parse appear once
+    in each place the optimizer inlines a field.
     """
     ts = _col(timestamp)
     shape_ok = has_timestamp_shape(ts)
-    date = F.when(shape_ok, F.try_to_date(F.substring(ts, 1, 10), "MM/dd/yyyy"))
     clock = F.split(F.substring(ts, 12, 8), ":")
-    hour, minute, second = (F.when(shape_ok, clock[i].cast("int")) for i in range(3))
-    valid = F.coalesce(
-        shape_ok & date.isNotNull() & (hour <= 23) & (minute <= 59) & (second <= 59), F.lit(False)
-    )
+    hour, minute, second = (clock[i].cast("int") for i in range(3))
+    clock_ok = (hour <= 23) & (minute <= 59) & (second <= 59)
+    day = F.when(shape_ok, F.when(clock_ok, F.try_to_date(F.substring(ts, 1, 10), "MM/dd/yyyy")))
+    valid = day.isNotNull()
     return F.struct(
         shape_ok.alias("shape_ok"),
         valid.alias("valid"),
-        F.when(valid, date).alias("day"),
+        day.alias("day"),
         F.when(valid, hour).alias("hour"),
         F.when(valid, minute).alias("minute"),
         F.when(valid, second).alias("second"),
