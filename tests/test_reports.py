@@ -141,3 +141,14 @@ def test_all_scope_totals_share_one_grand_total(core):
     s = waste_summary(core, 2021, 3, breakdown_scope="all")
     sums = {d: sum(v for v in _totals(s, d).values() if v is not None) for d in ("wasteType", "foodCategory", "lossReason")}
     assert len(set(sums.values())) == 1
+
+
+def test_extracts_as_part_file_folders(spark, scratch):
+    from tests.fixtures import odd_records
+
+    out = os.path.join(scratch, "out")
+    write_report_csv(build_report(odd_records(spark).repartition(3)), out, single_file_extracts=False)
+    assert os.path.isdir(os.path.join(out, "preConsumerWasteRecords.csv"))
+    assert os.path.isfile(os.path.join(out, "aggregateQuantity.csv"))
+    back = read_waste_csv(spark, os.path.join(out, "preConsumerWasteRecords.csv"))
+    assert back.count() == odd_records(spark).filter(F.col("wasteType") == "Pre-consumer").count()

@@ -70,3 +70,11 @@ def test_requests_answered_like_single_reports(spark):
         assert got[rid] == {tuple(x) for x in summary.collect()}
     assert 7 not in got  # year '21' matches no record's year text
     assert set(got) == {1, 2, 3, 4, 5, 17}
+
+
+def test_requests_without_broadcast_give_the_same_answer(spark):
+    records = generate_records(spark, 2000, seed=8)
+    df = spark.createDataFrame(REQUESTS, REQUEST_SCHEMA)
+    a = {tuple(r) for r in reports_for_requests(df, records).collect()}
+    b = {tuple(r) for r in reports_for_requests(df, records, max_broadcast_rows=0).collect()}
+    assert a == b and a

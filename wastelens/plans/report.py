@@ -35,7 +35,7 @@ from wastelens.schema import (
     REPORT_TABLES,
     TOTALS_TABLE_DIMENSION,
 )
-from wastelens.sinks.files import OutputExistsError, path_exists, write_single_csv
+from wastelens.sinks.files import OutputExistsError, path_exists, write_csv_directory, write_single_csv
 
 _SCOPES = ("all", "pre_consumer")
 
@@ -107,12 +107,20 @@ def _refuse_existing(spark: SparkSession, targets: dict[str, str], mode: str) ->
         raise OutputExistsError(f"report outputs exist, nothing written: {existing}")
 
 
-def write_report_csv(report: Report, output_dir: str, mode: str = "errorifexists") -> dict[str, str]:
+def write_report_csv(
+    report: Report,
+    output_dir: str,
+    mode: str = "errorifexists",
+    single_file_extracts: bool = True,
+) -> dict[str, str]:
     """Write each table as one headerless `<name>.csv` in `output_dir`.
 
     Every target is checked before anything is written. The small summary is
     kept in memory while the three totals files are written from it, so the
-    records are scanned once for the totals and once per extract.
+    records are scanned once for the totals and once per extract. A single
+    file has a single writer; with `single_file_extracts=False` the two record
+    extracts, which grow with the data, are written instead as folders
+    `<name>.csv/` of part files, one per task.
     """
     spark = report.summary.sparkSession
     targets = _targets(output_dir, ".csv")
@@ -120,7 +128,10 @@ def write_report_csv(report: Report, output_dir: str, mode: str = "errorifexists
     summary = report.summary.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name in REPORT_TABLES:
-            write_single_csv(report.tables[name], targets[name], mode=mode)
+            if not single_file_extracts and name in (PRE_CONSUMER_RECORDS, POST_CONSUMER_RECORDS):
+                write_csv_directory(report.tables[name], targets[name], mode=mode)
+            else:
+                write_single_csv(report.tables[name], targets[name], mode=mode)
     finally:
         summary.unpersist()
     return targets
