@@ -139,6 +139,11 @@ def waste_report_per_store(spark: SparkSession, tables_dir: str, year: int | Non
     return report_plans.store_report(_records(spark, tables_dir), year, month)
 
 
+def store_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every store's monthly report totals in one pass."""
+    return report_plans.store_monthly_reports(_records(spark, tables_dir))
+
+
 def monthly_reports_all_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every month's report totals in one pass."""
     return report_plans.monthly_reports_all_periods(_records(spark, tables_dir))
@@ -326,6 +331,11 @@ def feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_plans.feed_file_audit(_feed(spark, tables_dir))
 
 
+def late_delivery_by_month(spark: SparkSession, tables_dir: str, late_after_days: int = 2) -> DataFrame:
+    """Per month: records and ounces delivered more than two days after the month ended."""
+    return feed_plans.late_delivery_by_month(_feed(spark, tables_dir), late_after_days)
+
+
 def resent_file_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files repeating an earlier file line for line, with the file they repeat."""
     return feed_plans.resent_file_detection(_feed(spark, tables_dir))

@@ -197,6 +197,18 @@ def monthly_reports_all_periods(records: DataFrame) -> DataFrame:
     return dimension_totals(with_period(records), ("year", "month"), True)
 
 
+def store_monthly_reports(records: DataFrame) -> DataFrame:
+    """Every store's monthly report totals in one pass.
+
+    Columns storeId, year, month, dimension, label, totalQuantity; the month
+    rule applies (food-category and loss-reason totals count only exactly
+    pre-consumer rows), and null stores and malformed periods are groups.
+    """
+    from wastelens.operators.filters import with_period
+
+    return dimension_totals(with_period(records), ("storeId", "year", "month"), True)
+
+
 def run_report_job(
     spark: SparkSession,
     input_path: str,
@@ -240,6 +252,19 @@ UNION ALL
 SELECT storeId, 'lossReason', lossReason, CAST(sum(quantity) AS BIGINT) FROM waste_records GROUP BY storeId, lossReason
 """
 
+# Every store's monthly report totals.
+STORE_MONTH_REPORT_SQL = """
+WITH d AS (SELECT *, substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month FROM waste_records)
+SELECT storeId, year, month, 'wasteType' AS dimension, wasteType AS label, CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM d GROUP BY storeId, year, month, wasteType
+UNION ALL
+SELECT storeId, year, month, 'foodCategory', foodCategory, CAST(sum(quantity) AS BIGINT)
+FROM d WHERE wasteType = 'Pre-consumer' GROUP BY storeId, year, month, foodCategory
+UNION ALL
+SELECT storeId, year, month, 'lossReason', lossReason, CAST(sum(quantity) AS BIGINT)
+FROM d WHERE wasteType = 'Pre-consumer' GROUP BY storeId, year, month, lossReason
+"""
+
 # A year's (or a month's) summary; with a month, only pre-consumer rows count toward
 # the food-category and loss-reason totals ({pre_only}).
 PERIOD_SUMMARY_SQL = """
