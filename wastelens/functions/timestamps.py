@@ -23,12 +23,24 @@ def has_timestamp_shape(timestamp: Column | str = "timestamp") -> Column:
     return F.coalesce(_col(timestamp).rlike(TIMESTAMP_SHAPE), F.lit(False))
 
 
+def days_in_month(year: Column, month: Column) -> Column:
+    """Length of the month in the proleptic Gregorian calendar (null for a month outside 1-12)."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month.isin(1, 3, 5, 7, 8, 10, 12), F.lit(31))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+    )
+
+
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """The DATE of year, month and day, or null when they name no real calendar day."""
-    month_ok = month.between(1, 12) & year.between(1, 9999)
-    first = F.when(month_ok, F.make_date(year, month, F.lit(1)))
-    day_ok = day.between(1, F.dayofmonth(F.last_day(first)))
-    return F.when(month_ok & day_ok, F.date_add(first, day - 1))
+    """The DATE of year, month and day, or null when they name no real calendar day.
+
+    Validity is plain integer arithmetic; the date is only built for valid
+    parts, so no row ever reaches a failing date constructor.
+    """
+    ok = year.between(1, 9999) & month.between(1, 12) & day.between(1, days_in_month(year, month))
+    return F.when(F.coalesce(ok, F.lit(False)), F.make_date(year, month, day))
 
 
 def parse_record_timestamp(timestamp: Column | str = "timestamp") -> Column:
@@ -42,10 +54,13 @@ def parse_record_timestamp(timestamp: Column | str = "timestamp") -> Column:
     """
     ts = _col(timestamp)
     shape_ok = has_timestamp_shape(ts)
-    clock = F.split(F.substring(ts, 12, 8), ":")
-    hour, minute, second = (clock[i].cast("int") for i in range(3))
+    clock = F.substring(ts, 12, 8)
+    hour = F.substring_index(clock, ":", 1).cast("int")
+    minute = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).cast("int")
+    second = F.substring_index(clock, ":", -1).cast("int")
     clock_ok = (hour <= 23) & (minute <= 59) & (second <= 59)
-    day = F.when(shape_ok, F.when(clock_ok, F.try_to_date(F.substring(ts, 1, 10), "MM/dd/yyyy")))
+    month, dom, year = (F.substring(ts, start, length).cast("int") for start, length in ((1, 2), (4, 2), (7, 4)))
+    day = F.when(shape_ok, F.when(clock_ok, calendar_date(year, month, dom)))
     valid = day.isNotNull()
     return F.struct(
         shape_ok.alias("shape_ok"),

@@ -63,10 +63,28 @@ def label_quality_audit(records: DataFrame) -> DataFrame:
     )
 
 
+def _row_hash() -> Column:
+    # xxhash64 skips null inputs, so null flags keep (null, 'x') apart from ('x', null).
+    return F.xxhash64(*[F.col(c) for c in RECORD_COLUMNS], *[F.col(c).isNull() for c in RECORD_COLUMNS])
+
+
 def duplicate_records_report(records: DataFrame) -> DataFrame:
-    """Every record occurring more than once, with its number of copies (nulls equal)."""
+    """Every record occurring more than once, with its number of copies (nulls equal).
+
+    Most records are unique, so grouping all of them by seven text columns
+    would shuffle the whole table. Instead the rows are first counted by a
+    64-bit hash of the record (a one-long-key aggregation); only rows whose
+    hash occurs more than once, which includes every true repeat, are then
+    grouped exactly by their seven values. A hash collision can only add
+    candidates, never lose or merge records, so the result is exact.
+    """
+    hashed = records.select(*RECORD_COLUMNS, _row_hash().alias("row_hash"))
+    repeated_hashes = (
+        hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("row_hash")
+    )
     return (
-        records.groupBy(*RECORD_COLUMNS)
+        hashed.join(repeated_hashes, "row_hash", "left_semi")
+        .groupBy(*RECORD_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )

@@ -15,20 +15,46 @@ _TIE_BREAK = ("timestamp", "storeId", "recordedBy", "foodCategory", "wasteType",
 def heaviest_disposals(records: DataFrame, n: int = 5) -> DataFrame:
     """The `n` heaviest disposals of each calendar month, ranked 1..n.
 
-    Ranks use row_number over (year, month) with every column as a tie-break,
-    so identical rows take consecutive ranks. Filtering row_number <= n lets
-    Spark insert a partial per-group limit before the shuffle: each map task
-    forwards at most n rows per month, so a month holding a large share of all
-    records never lands whole in one task.
+    Ranks use row_number over the month with every column as a tie-break, so
+    identical rows take consecutive ranks. Sorting every record would cost a
+    full sort of the table, so the work is cut in two:
+
+    1. rows are counted per (month, quantity) (a partial aggregation), the n
+       largest distinct quantities of each month are kept (a per-group limit
+       applied before the shuffle), and a running count over those at most n
+       rows gives each month's threshold: the quantity of its n-th heaviest
+       row;
+    2. only rows at or above their month's threshold are ranked. The
+       thresholds table has one row per calendar month (at most 120,000), so
+       it is broadcast.
+
+    Every row of the top n is at or above the threshold, so the result is
+    exact; ties at the threshold only add candidates.
     """
     if n < 1:
         raise ValueError("n must be a positive integer")
-    order = [F.col("quantity").desc()] + [F.col(c).asc_nulls_last() for c in _TIE_BREAK]
-    w = Window.partitionBy("year", "month").orderBy(*order)
-    return (
+    month_index = F.col("year").cast("int") * 12 + F.col("month").cast("int")
+    rows = (
         with_period(records)
         .filter(is_four_digit_year("year") & is_calendar_month("month") & F.col("quantity").isNotNull())
-        .withColumn("rank", F.row_number().over(w))
+        .withColumn("month_index", month_index)
+    )
+    by_quantity = Window.partitionBy("month_index").orderBy(F.col("quantity").desc())
+    counts = rows.groupBy("month_index", "quantity").agg(F.count(F.lit(1)).alias("c"))
+    top_values = counts.withColumn("rn", F.row_number().over(by_quantity)).filter(F.col("rn") <= n)
+    running = top_values.withColumn(
+        "cum", F.sum("c").over(by_quantity.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    thresholds = (
+        running.filter(F.col("cum") - F.col("c") < n)
+        .groupBy("month_index")
+        .agg(F.min("quantity").alias("threshold"))
+    )
+    candidates = rows.join(F.broadcast(thresholds), "month_index").filter(F.col("quantity") >= F.col("threshold"))
+    order = [F.col("quantity").desc()] + [F.col(c).asc_nulls_last() for c in _TIE_BREAK]
+    w = Window.partitionBy("month_index").orderBy(*order)
+    return (
+        candidates.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= n)
         .select("year", "month", "rank", *RECORD_COLUMNS)
     )
