@@ -212,6 +212,11 @@ def recording_gaps_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.recording_gaps_by_store(_records(spark, tables_dir))
 
 
+def store_month_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, every month from its first to last recorded month, empty months as zeros."""
+    return timeline.store_monthly_series(_records(spark, tables_dir))
+
+
 def label_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows with each data-quality issue, per column."""
     return quality.label_quality_audit(_records(spark, tables_dir))

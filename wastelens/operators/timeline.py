@@ -110,6 +110,46 @@ def recording_gaps_by_store(records: DataFrame) -> DataFrame:
     )
 
 
+def store_monthly_series(records: DataFrame) -> DataFrame:
+    """Dense monthly series per store: records and ounces for every calendar month
+    from the store's first to its last recorded month, months without records
+    included as zeros.
+
+    Dashboards plot one point per month; a month missing from the totals would
+    otherwise be drawn as a straight line between its neighbours. Only rows with
+    a store, a four-digit year text and a month text '01'-'12' count. A recorded
+    month whose quantities are all null keeps a null totalOunces; a month
+    without records has records 0 and totalOunces 0.
+
+    Totals are aggregated per (store, month) first. A window over each store's
+    months (a few dozen rows per store, never raw records) then pairs each
+    month with the next recorded one, and each month emits itself plus the
+    empty months up to that neighbour, so there is no join and no grid of all
+    stores by all months.
+    """
+    month_index = F.col("year").cast("int") * 12 + F.col("month").cast("int") - 1
+    monthly = (
+        _calendar_rows(records)
+        .filter(F.col("storeId").isNotNull())
+        .groupBy("storeId", month_index.alias("m"))
+        .agg(F.count(F.lit(1)).alias("records"), F.sum("quantity").cast("bigint").alias("totalOunces"))
+    )
+    w = Window.partitionBy("storeId").orderBy("m")
+    next_m = F.lead("m").over(w)
+    spans = monthly.withColumn("last_m", F.coalesce(next_m - 1, F.col("m")))
+    series = spans.select(
+        "storeId", "m", "records", "totalOunces", F.explode(F.sequence(F.col("m"), F.col("last_m"))).alias("g")
+    )
+    recorded = F.col("g") == F.col("m")
+    return series.select(
+        "storeId",
+        F.lpad(F.floor(F.col("g") / 12).cast("string"), 4, "0").alias("year"),
+        F.format_string("%02d", (F.col("g") % 12 + 1).cast("int")).alias("month"),
+        F.when(recorded, F.col("records")).otherwise(F.lit(0)).cast("bigint").alias("records"),
+        F.when(recorded, F.col("totalOunces")).otherwise(F.lit(0)).cast("bigint").alias("totalOunces"),
+    )
+
+
 # Reference SQL (DuckDB, over a view named waste_records) of the time views.
 _CALENDAR_ROWS = """
   SELECT *, substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month FROM waste_records
@@ -180,3 +220,16 @@ SELECT g.storeId, lpad(CAST(g.m // 12 AS VARCHAR), 4, '0') AS year, lpad(CAST(g.
 FROM g ANTI JOIN m ON g.storeId = m.storeId AND g.m = m.m
 """
 )
+
+STORE_MONTH_SERIES_SQL = (
+    "WITH c AS (" + _CALENDAR_ROWS + """),
+m AS (SELECT storeId, CAST(year AS INTEGER) * 12 + CAST(month AS INTEGER) - 1 AS m, count(*) AS records,
+             CAST(sum(quantity) AS BIGINT) AS totalOunces
+      FROM c WHERE storeId IS NOT NULL GROUP BY ALL),
+b AS (SELECT storeId, min(m) AS lo, max(m) AS hi FROM m GROUP BY storeId),
+g AS (SELECT storeId, unnest(generate_series(lo, hi)) AS m FROM b)
+SELECT g.storeId, lpad(CAST(g.m // 12 AS VARCHAR), 4, '0') AS year, lpad(CAST(g.m % 12 + 1 AS VARCHAR), 2, '0') AS month,
+       coalesce(m.records, 0) AS records, CASE WHEN m.records IS NULL THEN 0 ELSE m.totalOunces END AS totalOunces
+FROM g LEFT JOIN m ON g.storeId = m.storeId AND g.m = m.m
+"""
+)
