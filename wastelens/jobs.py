@@ -214,7 +214,7 @@ def recording_gaps_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_month_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store, every month from its first to last recorded month, empty months as zeros."""
-    return timeline.store_monthly_series(_records(spark, tables_dir))
+    return timeline.zero_filled_store_months(_records(spark, tables_dir))
 
 
 def label_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

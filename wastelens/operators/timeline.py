@@ -110,7 +110,7 @@ def recording_gaps_by_store(records: DataFrame) -> DataFrame:
     )
 
 
-def store_monthly_series(records: DataFrame) -> DataFrame:
+def zero_filled_store_months(records: DataFrame) -> DataFrame:
     """Dense monthly series per store: records and ounces for every calendar month
     from the store's first to its last recorded month, months without records
     included as zeros.
