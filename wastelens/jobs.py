@@ -222,6 +222,11 @@ def label_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.label_quality_audit(_records(spark, tables_dir))
 
 
+def recorder_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and employee: records and those with timestamp, label or quantity issues."""
+    return quality.recorder_data_quality(_records(spark, tables_dir))
+
+
 def duplicate_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records entered more than once, with their number of copies."""
     return quality.duplicate_records_report(_records(spark, tables_dir))

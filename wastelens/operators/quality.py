@@ -63,6 +63,42 @@ def label_quality_audit(records: DataFrame) -> DataFrame:
     )
 
 
+def _any_issue(columns: tuple[str, ...]) -> Column:
+    """True when the row has any issue of the given columns (nulls in a test count as no issue)."""
+    conds = [F.coalesce(cond, F.lit(False)) for column, _, cond in _issue_checks() if column in columns]
+    out = conds[0]
+    for cond in conds[1:]:
+        out = out | cond
+    return out
+
+
+def recorder_data_quality(records: DataFrame) -> DataFrame:
+    """Per (storeId, recordedBy): records, and how many have timestamp, label or quantity issues.
+
+    Issues are those of label_quality_audit: a timestamp that is null,
+    misshapen or names no real date and time; a food category, waste type or
+    loss reason that is null, padded or empty, an unknown waste type, or a
+    waste type or loss reason that disagrees with the category; a null,
+    negative or zero quantity. recordsWithIssues counts rows with any of them.
+    Names are compared as exact text, so 'ANA ' and 'Ana' are two recorders,
+    which is itself worth seeing. One partial-then-final aggregation.
+    """
+    ts_bad = _any_issue(("timestamp",))
+    label_bad = _any_issue(("foodCategory", "wasteType", "lossReason"))
+    qty_bad = _any_issue(("quantity",))
+
+    def rows_where(cond: Column) -> Column:
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    return records.groupBy("storeId", "recordedBy").agg(
+        F.count(F.lit(1)).alias("records"),
+        rows_where(ts_bad).alias("timestampIssues"),
+        rows_where(label_bad).alias("labelIssues"),
+        rows_where(qty_bad).alias("quantityIssues"),
+        rows_where(ts_bad | label_bad | qty_bad).alias("recordsWithIssues"),
+    )
+
+
 def _row_hash() -> Column:
     # xxhash64 skips null inputs, so null flags keep (null, 'x') apart from ('x', null).
     return F.xxhash64(*[F.col(c) for c in RECORD_COLUMNS], *[F.col(c).isNull() for c in RECORD_COLUMNS])
@@ -123,8 +159,8 @@ _LABEL_ISSUE_COUNTS = [
     ("lossReason", "mismatch", "wasteType = 'Post-consumer' AND lossReason IS DISTINCT FROM 'Customer Meal Disposal'"),
 ]
 
-LABEL_ISSUE_COUNTS_SQL = (
-    r"""
+# Record rows with the timestamp tests as columns (shape_ok, valid).
+_CHECKED_RECORDS = r"""
 WITH f AS (
   SELECT *,
     coalesce(regexp_matches(timestamp, '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$'), false) AS shape_ok,
@@ -135,8 +171,29 @@ WITH f AS (
       AND TRY_CAST(regexp_extract(timestamp, ':([0-9]{1,2})$', 1) AS INTEGER) <= 59, false) AS valid
   FROM waste_records)
 """
-    + "\nUNION ALL\n".join(
-        f"SELECT '{c}' AS columnName, '{i}' AS issue, count(*) FILTER (WHERE coalesce({cond}, false)) AS rows FROM f"
-        for c, i, cond in _LABEL_ISSUE_COUNTS
-    )
+
+LABEL_ISSUE_COUNTS_SQL = _CHECKED_RECORDS + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS columnName, '{i}' AS issue, count(*) FILTER (WHERE coalesce({cond}, false)) AS rows FROM f"
+    for c, i, cond in _LABEL_ISSUE_COUNTS
+)
+
+
+def _any_issue_sql(columns: tuple[str, ...]) -> str:
+    return " OR ".join(f"coalesce({cond}, false)" for c, _, cond in _LABEL_ISSUE_COUNTS if c in columns)
+
+
+_TIMESTAMP_ISSUE = _any_issue_sql(("timestamp",))
+_LABEL_ISSUE = _any_issue_sql(("foodCategory", "wasteType", "lossReason"))
+_QUANTITY_ISSUE = _any_issue_sql(("quantity",))
+
+RECORDER_ISSUE_COUNTS_SQL = (
+    _CHECKED_RECORDS
+    + f"""
+SELECT storeId, recordedBy, count(*) AS records,
+  count(*) FILTER (WHERE {_TIMESTAMP_ISSUE}) AS timestampIssues,
+  count(*) FILTER (WHERE {_LABEL_ISSUE}) AS labelIssues,
+  count(*) FILTER (WHERE {_QUANTITY_ISSUE}) AS quantityIssues,
+  count(*) FILTER (WHERE {_TIMESTAMP_ISSUE} OR {_LABEL_ISSUE} OR {_QUANTITY_ISSUE}) AS recordsWithIssues
+FROM f GROUP BY storeId, recordedBy
+"""
 )
