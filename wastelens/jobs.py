@@ -207,6 +207,11 @@ def hourly_waste_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.hourly_waste_profile(_records(spark, tables_dir))
 
 
+def weekday_waste_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, ounces, days and ounces per day for each day of week and waste type."""
+    return timeline.weekday_waste_profile(_records(spark, tables_dir))
+
+
 def recording_gaps_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months without any record inside each store's recorded span."""
     return timeline.recording_gaps_by_store(_records(spark, tables_dir))

@@ -87,6 +87,37 @@ def hourly_waste_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def weekday_waste_profile(records: DataFrame) -> DataFrame:
+    """Records and ounces per ISO day of week (1 = Monday) and waste type, with the
+    number of calendar days behind each figure and the ounces per such day.
+
+    Raw weekday totals favour weekdays that occur more often in the span (or
+    on which more days were recorded), so the profile also gives `days`, the
+    calendar dates of that weekday with at least one record of the waste type,
+    and avgOuncesPerDay = totalOunces / days. Only valid timestamps count.
+    Records are first summed per (date, waste type), a partial aggregation to
+    at most a few thousand rows, and the weekday figures come from that table.
+    """
+    t = parse_record_timestamp("timestamp")
+    per_day = (
+        records.withColumn("t", t)
+        .filter(F.col("t.valid"))
+        .groupBy(F.col("t.day").alias("day"), "wasteType")
+        .agg(F.count(F.lit(1)).alias("records"), F.sum("quantity").cast("bigint").alias("ounces"))
+    )
+    return (
+        per_day.groupBy(
+            (F.weekday("day") + 1).alias("dayOfWeek"), F.date_format("day", "EEEE").alias("dayName"), "wasteType"
+        )
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.sum("records").cast("bigint").alias("records"),
+            F.sum("ounces").cast("bigint").alias("totalOunces"),
+        )
+        .withColumn("avgOuncesPerDay", F.col("totalOunces") / F.col("days"))
+    )
+
+
 def recording_gaps_by_store(records: DataFrame) -> DataFrame:
     """Calendar months with no record between a store's first and last recorded month.
 
@@ -233,3 +264,13 @@ SELECT g.storeId, lpad(CAST(g.m // 12 AS VARCHAR), 4, '0') AS year, lpad(CAST(g.
 FROM g LEFT JOIN m ON g.storeId = m.storeId AND g.m = m.m
 """
 )
+
+WEEKDAY_PROFILE_SQL = (
+    "WITH v AS (" + _VALID_TIMESTAMPS + """),
+d AS (SELECT day, wasteType, count(*) AS records, sum(quantity) AS ounces FROM v GROUP BY day, wasteType)
+SELECT CAST(isodow(day) AS INTEGER) AS dayOfWeek, dayname(day) AS dayName, wasteType, count(*) AS days,
+       CAST(sum(records) AS BIGINT) AS records, CAST(sum(ounces) AS BIGINT) AS totalOunces,
+       CAST(sum(ounces) AS DOUBLE) / count(*) AS avgOuncesPerDay
+FROM d GROUP BY ALL
+"""
+)
