@@ -202,6 +202,11 @@ def daily_waste_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.daily_waste_totals(_records(spark, tables_dir))
 
 
+def unusual_waste_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store-days whose ounces score above 3.5 on the modified z-score of the store's days."""
+    return timeline.unusual_waste_days(_records(spark, tables_dir))
+
+
 def hourly_waste_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and ounces per hour of day and waste type."""
     return timeline.hourly_waste_profile(_records(spark, tables_dir))

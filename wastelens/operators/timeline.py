@@ -77,6 +77,44 @@ def daily_waste_totals(records: DataFrame) -> DataFrame:
     )
 
 
+# Modified z-score above which a store's day counts as unusual (Iglewicz and Hoaglin).
+UNUSUAL_DAY_Z = 3.5
+# Scales the median absolute deviation to the standard deviation of a normal distribution.
+_MAD_SCALE = 0.6745
+
+
+def unusual_waste_days(records: DataFrame, threshold: float = UNUSUAL_DAY_Z) -> DataFrame:
+    """Store-days whose ounces are far above the store's typical day, for follow-up.
+
+    Each store's daily totals (over valid timestamps and non-null quantities)
+    are compared with the exact median of its daily totals by the modified
+    z-score 0.6745 * (ounces - median) / MAD, MAD being the median absolute
+    deviation; days scoring above `threshold` are returned. A store whose MAD
+    is zero (most days alike) has no score. Medians and deviations are window
+    aggregates over each store's daily totals, so a group holds one row per
+    recorded day of one store, however many records the store has, and there
+    is no join.
+    """
+    daily = (
+        records.filter(F.col("storeId").isNotNull() & F.col("quantity").isNotNull())
+        .withColumn("t", parse_record_timestamp("timestamp"))
+        .filter(F.col("t.valid"))
+        .groupBy("storeId", F.col("t.day").alias("day"))
+        .agg(F.sum("quantity").cast("bigint").alias("totalOunces"))
+    )
+    store = Window.partitionBy("storeId")
+    with_median = daily.withColumn("medianOunces", F.percentile("totalOunces", F.lit(0.5)).over(store))
+    deviation = F.abs(F.col("totalOunces") - F.col("medianOunces"))
+    with_mad = with_median.withColumn("madOunces", F.percentile(deviation, F.lit(0.5)).over(store))
+    z = F.lit(_MAD_SCALE) * (F.col("totalOunces") - F.col("medianOunces")) / F.col("madOunces")
+    return (
+        with_mad.filter(F.col("madOunces") > 0)
+        .withColumn("modifiedZ", z)
+        .filter(F.col("modifiedZ") > F.lit(float(threshold)))
+        .select("storeId", "day", "totalOunces", "medianOunces", "madOunces", "modifiedZ")
+    )
+
+
 def hourly_waste_profile(records: DataFrame) -> DataFrame:
     """Records and ounces per hour of day and waste type, over valid timestamps."""
     parsed = records.withColumn("t", parse_record_timestamp("timestamp"))
@@ -274,3 +312,15 @@ SELECT CAST(isodow(day) AS INTEGER) AS dayOfWeek, dayname(day) AS dayName, waste
 FROM d GROUP BY ALL
 """
 )
+
+UNUSUAL_DAYS_SQL = (
+    "WITH v AS (" + _VALID_TIMESTAMPS + """),
+d AS (SELECT storeId, day, CAST(sum(quantity) AS BIGINT) AS totalOunces FROM v
+      WHERE storeId IS NOT NULL AND quantity IS NOT NULL GROUP BY storeId, day),
+m AS (SELECT *, quantile_cont(totalOunces, 0.5) OVER (PARTITION BY storeId) AS medianOunces FROM d),
+a AS (SELECT *, quantile_cont(abs(totalOunces - medianOunces), 0.5) OVER (PARTITION BY storeId) AS madOunces FROM m),
+z AS (SELECT *, 0.6745 * (totalOunces - medianOunces) / madOunces AS modifiedZ FROM a WHERE madOunces > 0)
+SELECT storeId, day, totalOunces, medianOunces, madOunces, modifiedZ FROM z WHERE modifiedZ > """
+    + str(UNUSUAL_DAY_Z)
+    + "\n"
+)
