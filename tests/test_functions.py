@@ -47,3 +47,16 @@ def test_field_count(spark):
     # Only lines with balanced quotes reach the field count check.
     vals = ["a,b,c", 'a,"b,c",d', "", 'a,"b,,c"', "a,,", '"x,y","z"']
     assert _one(spark, field_count(F.col("v")), vals) == [3, 3, 1, 2, 3, 2]
+
+
+def test_field_count_matches_brute_force(spark):
+    import random
+
+    def brute(line):
+        # A comma separates fields when an even number of quotes follows it.
+        return 1 + sum(1 for i, ch in enumerate(line) if ch == "," and line[i + 1 :].count('"') % 2 == 0)
+
+    rng = random.Random(7)
+    vals = ["".join(rng.choice('a,," ') for _ in range(rng.randint(0, 14))) for _ in range(400)]
+    vals += ['a,"b ""x"", c",d', 'a,"b,c', '",",",', '"""', ',"a,b"",c"']
+    assert _one(spark, field_count(F.col("v")), vals) == [brute(v) for v in vals]
