@@ -78,3 +78,18 @@ def test_requests_without_broadcast_give_the_same_answer(spark):
     a = {tuple(r) for r in reports_for_requests(df, records).collect()}
     b = {tuple(r) for r in reports_for_requests(df, records, max_broadcast_rows=0).collect()}
     assert a == b and a
+
+
+def test_broadcast_is_decided_by_rows_and_bytes(spark):
+    from wastelens.operators.sizing import broadcast_if_small, row_bytes
+
+    # Made up for the test: two rows, one with a 1,000-character label.
+    df = spark.createDataFrame([("x" * 1000, 1), ("ab", None)], "label string, n int")
+    assert [r[0] for r in df.select(row_bytes(df)).collect()] == [1000 + 4 + 8, 2 + 4 + 8]
+
+    def broadcasts(out):
+        return "broadcast" in out._jdf.queryExecution().analyzed().toString().lower()
+
+    assert broadcasts(broadcast_if_small(df, max_rows=2, max_bytes=1026))
+    assert not broadcasts(broadcast_if_small(df, max_rows=2, max_bytes=1025))
+    assert not broadcasts(broadcast_if_small(df, max_rows=1, max_bytes=10_000))
