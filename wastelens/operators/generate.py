@@ -24,6 +24,8 @@ from wastelens.schema import (
 )
 
 _MONTHS_WITH_31_DAYS = (1, 3, 5, 7, 8, 10, 12)
+# Rows per generated partition when the caller names no partition count (about 300 MB as CSV).
+ROWS_PER_PARTITION = 4_000_000
 
 
 def _draw(seed: int, field: str, size: Column | int) -> Column:
@@ -45,10 +47,17 @@ def generate_records(spark: SparkSession, n: int, seed: int = 0, num_partitions:
     employees, stores 100-105, one of fifteen categories; the waste type follows
     the category and post-consumer rows get 'Customer Meal Disposal'; 1 to 320
     ounces.
+
+    Without `num_partitions`, the rows are spread over enough partitions that
+    none holds more than ROWS_PER_PARTITION, and over at least the cluster's
+    default parallelism.
     """
     if isinstance(n, bool) or not isinstance(n, int) or n < 0:
         raise ValueError(f"n must be a non-negative integer, got {n!r}")
-    ids = spark.range(0, n, numPartitions=num_partitions) if num_partitions else spark.range(0, n)
+    if not num_partitions:
+        wanted = -(-n // ROWS_PER_PARTITION)
+        num_partitions = max(spark.sparkContext.defaultParallelism, wanted, 1)
+    ids = spark.range(0, n, numPartitions=num_partitions)
     month = _draw(seed, "month", 12) + 1
     days = (
         F.when(month.isin(*_MONTHS_WITH_31_DAYS), F.lit(31)).when(month == 2, F.lit(29)).otherwise(F.lit(30))
