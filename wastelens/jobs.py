@@ -351,6 +351,11 @@ def feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_plans.feed_file_audit(_feed(spark, tables_dir))
 
 
+def feed_quality_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sending store: files, lines, quarantined lines and share, accepted ounces, late and undated files."""
+    return feed_plans.feed_quality_by_store(_feed(spark, tables_dir))
+
+
 def late_delivery_by_month(spark: SparkSession, tables_dir: str, late_after_days: int = 2) -> DataFrame:
     """Per month: records and ounces delivered more than two days after the month ended."""
     return feed_plans.late_delivery_by_month(_feed(spark, tables_dir), late_after_days)
