@@ -59,8 +59,11 @@ def parse_record_timestamp(timestamp: Column | str = "timestamp") -> Column:
     minute = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).cast("int")
     second = F.substring_index(clock, ":", -1).cast("int")
     clock_ok = (hour <= 23) & (minute <= 59) & (second <= 59)
-    month, dom, year = (F.substring(ts, start, length).cast("int") for start, length in ((1, 2), (4, 2), (7, 4)))
-    day = F.when(shape_ok, F.when(clock_ok, calendar_date(year, month, dom)))
+    # With the shape checked, the date is fixed-width digits: rearranged as yyyy-MM-dd,
+    # Spark's own date cast validates it (null for 02/29/2021 or 04/31/2021).
+    year_digits = F.substring(ts, 7, 4)
+    iso_date = F.concat(year_digits, F.lit("-"), F.substring(ts, 1, 2), F.lit("-"), F.substring(ts, 4, 2))
+    day = F.when(shape_ok, F.when(clock_ok & (year_digits != "0000"), iso_date.try_cast("date")))
     valid = day.isNotNull()
     return F.struct(
         shape_ok.alias("shape_ok"),

@@ -16,6 +16,25 @@ def _calendar_rows(records: DataFrame) -> DataFrame:
     return with_period(records).filter(is_four_digit_year("year") & is_calendar_month("month"))
 
 
+def _totals_by_valid_time(rows: DataFrame, field: str, keys: list[str], *aggs) -> DataFrame:
+    """`aggs` grouped by `keys`, one of which is the timestamp's parsed `field` ('day' or
+    'hour'), over rows whose timestamp is valid.
+
+    The field is null exactly for invalid timestamps, so the timestamp is
+    parsed once per row, as a grouping column, and the one null group is
+    dropped after the aggregation. That group is recognised by its count of
+    non-null fields, which the optimizer cannot move below the aggregation;
+    a filter on validity before grouping would parse every row twice.
+    """
+    dated = rows.withColumn(field, parse_record_timestamp("timestamp")[field])
+    return (
+        dated.groupBy(*keys)
+        .agg(F.count(field).alias("_dated"), *aggs)
+        .filter(F.col("_dated") > 0)
+        .drop("_dated")
+    )
+
+
 def monthly_waste_trend(records: DataFrame) -> DataFrame:
     """Records and ounces per (year, month, wasteType) of the timestamp text."""
     return (
@@ -63,17 +82,15 @@ def year_over_year_by_category(records: DataFrame) -> DataFrame:
 
 def daily_waste_totals(records: DataFrame) -> DataFrame:
     """Records, ounces and pre-consumer ounces per store and real calendar day."""
-    parsed = records.filter(F.col("storeId").isNotNull()).withColumn("t", parse_record_timestamp("timestamp"))
-    return (
-        parsed.filter(F.col("t.valid"))
-        .groupBy("storeId", F.col("t.day").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.sum("quantity").cast("bigint").alias("totalOunces"),
-            F.sum(F.when(F.col("wasteType").eqNullSafe(PRE_CONSUMER), F.col("quantity")))
-            .cast("bigint")
-            .alias("preConsumerOunces"),
-        )
+    return _totals_by_valid_time(
+        records.filter(F.col("storeId").isNotNull()),
+        "day",
+        ["storeId", "day"],
+        F.count(F.lit(1)).alias("records"),
+        F.sum("quantity").cast("bigint").alias("totalOunces"),
+        F.sum(F.when(F.col("wasteType").eqNullSafe(PRE_CONSUMER), F.col("quantity")))
+        .cast("bigint")
+        .alias("preConsumerOunces"),
     )
 
 
@@ -95,12 +112,11 @@ def unusual_waste_days(records: DataFrame, threshold: float = UNUSUAL_DAY_Z) ->
     recorded day of one store, however many records the store has, and there
     is no join.
     """
-    daily = (
-        records.filter(F.col("storeId").isNotNull() & F.col("quantity").isNotNull())
-        .withColumn("t", parse_record_timestamp("timestamp"))
-        .filter(F.col("t.valid"))
-        .groupBy("storeId", F.col("t.day").alias("day"))
-        .agg(F.sum("quantity").cast("bigint").alias("totalOunces"))
+    daily = _totals_by_valid_time(
+        records.filter(F.col("storeId").isNotNull() & F.col("quantity").isNotNull()),
+        "day",
+        ["storeId", "day"],
+        F.sum("quantity").cast("bigint").alias("totalOunces"),
     )
     store = Window.partitionBy("storeId")
     with_median = daily.withColumn("medianOunces", F.percentile("totalOunces", F.lit(0.5)).over(store))
@@ -117,11 +133,12 @@ def unusual_waste_days(records: DataFrame, threshold: float = UNUSUAL_DAY_Z) ->
 
 def hourly_waste_profile(records: DataFrame) -> DataFrame:
     """Records and ounces per hour of day and waste type, over valid timestamps."""
-    parsed = records.withColumn("t", parse_record_timestamp("timestamp"))
-    return (
-        parsed.filter(F.col("t.valid"))
-        .groupBy(F.col("t.hour").alias("hour"), "wasteType")
-        .agg(F.count(F.lit(1)).alias("records"), F.sum("quantity").cast("bigint").alias("totalOunces"))
+    return _totals_by_valid_time(
+        records,
+        "hour",
+        ["hour", "wasteType"],
+        F.count(F.lit(1)).alias("records"),
+        F.sum("quantity").cast("bigint").alias("totalOunces"),
     )
 
 
@@ -136,12 +153,12 @@ def weekday_waste_profile(records: DataFrame) -> DataFrame:
     Records are first summed per (date, waste type), a partial aggregation to
     at most a few thousand rows, and the weekday figures come from that table.
     """
-    t = parse_record_timestamp("timestamp")
-    per_day = (
-        records.withColumn("t", t)
-        .filter(F.col("t.valid"))
-        .groupBy(F.col("t.day").alias("day"), "wasteType")
-        .agg(F.count(F.lit(1)).alias("records"), F.sum("quantity").cast("bigint").alias("ounces"))
+    per_day = _totals_by_valid_time(
+        records,
+        "day",
+        ["day", "wasteType"],
+        F.count(F.lit(1)).alias("records"),
+        F.sum("quantity").cast("bigint").alias("ounces"),
     )
     return (
         per_day.groupBy(
