@@ -69,3 +69,22 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, tables):
 def test_share_reuses_the_category_totals(spark, tables):
     plan = _all_plans(jobs.category_share_of_waste(spark, tables))
     assert "ReusedExchange" in plan or plan.count("FileScan parquet") == 1
+
+
+def test_period_report_on_the_partitioned_store_reads_only_its_folders(spark, tmp_path):
+    from wastelens.operators.filters import with_period
+    from wastelens.plans.report import waste_summary
+    from wastelens.sinks.files import write_partitioned_parquet
+    from wastelens.sources.tables import read_dated_parquet
+    from tests.fixtures import odd_records
+
+    raw = odd_records(spark)
+    target = str(tmp_path / "store")
+    write_partitioned_parquet(with_period(raw), target)
+    stored = read_dated_parquet(spark, target)
+    month = waste_summary(stored, year=2021, month=3)
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan and "(month#" in plan
+    assert sorted(map(tuple, month.collect()), key=repr) == sorted(
+        map(tuple, waste_summary(raw, year=2021, month=3).collect()), key=repr
+    )

@@ -27,12 +27,27 @@ def filter_month(dated: DataFrame, month: int) -> DataFrame:
     return dated.filter(F.col("month") == F.lit(month_key(month)))
 
 
+def dated_for_filtering(records: DataFrame) -> DataFrame:
+    """Records with year and month text for period filters.
+
+    A table that already carries `year` and `month` (such as the record store,
+    partitioned by them) keeps its columns, so a filter on them reads only
+    the matching partition folders. Those columns were sliced from the
+    timestamp text in the same way; the only difference, an empty period
+    text stored as null, never matches a year or month a filter asks for.
+    Other tables get the columns sliced from the timestamp.
+    """
+    if "year" in records.columns and "month" in records.columns:
+        return records
+    return with_period(records)
+
+
 def filter_period(records: DataFrame, year: int | None = None, month: int | None = None) -> DataFrame:
     """All records without a year; else the dated records of the year, or of its month."""
     validate_period(year, month)
     if year is None:
         return records
-    dated = filter_year(with_period(records), year)
+    dated = filter_year(dated_for_filtering(records), year)
     return dated if month is None else filter_month(dated, month)
 
 
