@@ -31,3 +31,19 @@ def test_report_command(spark, scratch):
     assert main(["report", src, out, "--overwrite"]) == 0
     with open(os.path.join(out, "aggregateQuantityByFood.csv"), encoding="utf-8") as f:
         assert len(f.read().splitlines()) == 5
+
+
+def test_job_command_runs_a_named_job(spark, scratch, test_data_dir):
+    from wastelens.cli import job_names
+
+    assert {"store_waste_totals", "heaviest_disposals", "feed_quarantine"} <= set(job_names())
+    tables = os.path.join(test_data_dir, "sf0.001")
+    out = os.path.join(scratch, "totals")
+    assert main(["job", "store_waste_totals", tables, out]) == 0
+    back = spark.read.parquet(out)
+    assert back.columns == ["storeId", "records", "preConsumerOunces", "postConsumerOunces", "otherOunces", "totalOunces"]
+    assert back.agg({"records": "sum"}).first()[0] == spark.read.parquet(os.path.join(tables, "waste_records.parquet")).count()
+    with pytest.raises(Exception):
+        main(["job", "store_waste_totals", tables, out])
+    with pytest.raises(SystemExit):
+        main(["job", "no_such_job", tables, os.path.join(scratch, "x")])

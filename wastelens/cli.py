@@ -1,12 +1,16 @@
-"""Command line: the report job and the synthetic record job.
+"""Command line: the report job, the synthetic record job, and any named job.
 
     python -m wastelens.cli report INPUT OUTPUT [--year Y [--month M]] [--overwrite]
     python -m wastelens.cli mock-records N OUTPUT [--seed S]
+    python -m wastelens.cli job NAME TABLES_DIR OUTPUT [--overwrite]
+    python -m wastelens.cli jobs
 
 `report` reads every headerless CSV file under INPUT and writes the five
 report tables as `<name>.csv` in OUTPUT. `mock-records` writes N synthetic
-records as OUTPUT/mockdata.csv and refuses an existing OUTPUT. Both use the
-active Spark configuration (`spark-submit` settings or defaults).
+records as OUTPUT/mockdata.csv and refuses an existing OUTPUT. `job` runs one
+job of `wastelens.jobs` over the tables in TABLES_DIR and writes its result
+as Parquet part files in OUTPUT, in parallel; `jobs` lists the job names. All
+use the active Spark configuration (`spark-submit` settings or defaults).
 """
 
 from __future__ import annotations
@@ -31,9 +35,29 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("n", type=int, help="number of records")
     m.add_argument("output", help="folder to create; must not exist")
     m.add_argument("--seed", type=int, default=0)
+    j = sub.add_parser("job", help="run one named job over a tables folder and write its result as Parquet")
+    j.add_argument("name", help="job name, as listed by the jobs command")
+    j.add_argument("tables", help="folder holding waste_records, waste_feed and report_requests")
+    j.add_argument("output", help="folder to write the result into")
+    j.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
+    sub.add_parser("jobs", help="list the job names")
     return p
 
 
+def job_names() -> list[str]:
+    """Names of the jobs in wastelens.jobs: public functions of (spark, tables_dir)."""
+    import inspect
+
+    from wastelens import jobs
+
+    names = []
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        params = list(inspect.signature(fn).parameters)
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+            names.append(name)
+    return sorted(names)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     existing = SparkSession.getActiveSession()
@@ -46,10 +70,20 @@ def main(argv: list[str] | None = None) -> int:
             report = build_report(read_waste_csv(spark, args.input), args.year, args.month, args.breakdown_scope)
             for name, path in write_report_csv(report, args.output, "overwrite" if args.overwrite else "errorifexists").items():
                 print(f"{name}: {path}")
-        else:
+        elif args.command == "mock-records":
             from wastelens.jobs import run_mock_records_job
 
             print(run_mock_records_job(spark, args.n, args.output, args.seed))
+        elif args.command == "jobs":
+            print("\n".join(job_names()))
+        else:
+            from wastelens import jobs
+
+            if args.name not in job_names():
+                raise SystemExit(f"unknown job {args.name!r}; see the jobs command")
+            result = getattr(jobs, args.name)(spark, args.tables)
+            result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.output)
+            print(args.output)
     finally:
         if existing is None:
             spark.stop()
