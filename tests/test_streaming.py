@@ -70,3 +70,10 @@ def test_monthly_totals_drop_rows_for_closed_months(spark, scratch):
 
 def test_file_set_is_the_fixture(spark):
     assert len(FILES) == 5
+
+
+def test_store_of_a_stream_that_landed_nothing_reads_empty(spark, scratch):
+    from wastelens.schema import STORE_SCHEMA
+
+    back = feed_streams.read_record_store(spark, os.path.join(scratch, "never-written"))
+    assert back.count() == 0 and back.schema == STORE_SCHEMA

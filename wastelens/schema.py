@@ -63,6 +63,15 @@ STORE_SCHEMA = T.StructType(
     + DATED_SCHEMA.fields
 )
 
+# Every feed line after validation: the line, its quarantine reason (null when
+# accepted), its typed fields, and the status partition ('accepted' or 'quarantined').
+VALIDATED_FEED_SCHEMA = T.StructType(
+    FEED_SCHEMA.fields
+    + [T.StructField("reason", T.StringType(), True)]
+    + RECORD_SCHEMA.fields
+    + [T.StructField("status", T.StringType(), True)]
+)
+
 # Answers typed at the report prompts, one row per requested report.
 REQUEST_SCHEMA = T.StructType(
     [

@@ -177,5 +177,13 @@ def read_monthly_stream_totals(spark: SparkSession, output_dir: str) -> DataFram
 
 
 def read_record_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The streamed record store, through the sink's commit log, with the explicit schema."""
+    """The streamed record store, through the sink's commit log, with the explicit schema.
+
+    A stream that has not landed any file yet has written nothing, so a store
+    that does not exist reads as empty.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(store_dir)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], STORE_SCHEMA)
     return spark.read.schema(STORE_SCHEMA).parquet(store_dir)
