@@ -43,9 +43,7 @@ def test_ingest_lands_every_line_once_across_restarts(spark, scratch):
 def test_running_totals_match_batch_totals(spark, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     _replay(spark, scratch, lambda g: feed_streams.start_running_totals(spark, g, out, ckpt), _chunks())
-    got = feed_streams.read_latest_version(
-        spark, out, "wasteType STRING, foodCategory STRING, lossReason STRING, totalQuantity BIGINT, records BIGINT"
-    )
+    got = feed_streams.read_running_totals(spark, out)
     batch = (
         parse_feed_lines(spark.createDataFrame(feed_rows(), FEED_SCHEMA))
         .groupBy("wasteType", "foodCategory", "lossReason")

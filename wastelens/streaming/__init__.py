@@ -1,10 +1,19 @@
 """Structured Streaming jobs over delivered feed files as they land."""
 
 from wastelens.streaming.feed_streams import (
-    read_latest_version,
+    read_monthly_stream_totals,
+    read_record_store,
+    read_running_totals,
     start_feed_ingest,
     start_monthly_totals,
     start_running_totals,
 )
 
-__all__ = ["read_latest_version", "start_feed_ingest", "start_monthly_totals", "start_running_totals"]
+__all__ = [
+    "read_monthly_stream_totals",
+    "read_record_store",
+    "read_running_totals",
+    "start_feed_ingest",
+    "start_monthly_totals",
+    "start_running_totals",
+]

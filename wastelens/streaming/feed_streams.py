@@ -10,9 +10,11 @@ file:
   (Parquet, partitioned by year and month text) through Spark's file sink,
   whose commit log makes each micro-batch land exactly once;
 * `start_running_totals` keeps ounces and records by (wasteType,
-  foodCategory, lossReason) in checkpointed state and writes the whole
-  (small) result table per micro-batch under `batch=<id>`, an idempotent
-  write a replayed batch simply repeats;
+  foodCategory, lossReason) in checkpointed state and writes, per
+  micro-batch, only the keys that batch changed under `batch=<id>` (an
+  idempotent write a replayed batch simply repeats); labels include free
+  text, so the key count grows with the data and rewriting every key per
+  batch would not scale. `read_running_totals` takes each key's newest row;
 * `start_monthly_totals` totals ounces by event month with a watermark: a
   month closes once the newest event month is more than `lateness` ahead of
   it, its state is dropped, and rows that arrive for a closed month are
@@ -76,6 +78,9 @@ def _versioned_writer(output_dir: str):
     return write
 
 
+_RUNNING_KEYS = ("wasteType", "foodCategory", "lossReason")
+
+
 def start_running_totals(
     spark: SparkSession,
     landing_glob: str,
@@ -85,15 +90,19 @@ def start_running_totals(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Running ounces and records by waste type, food category and loss reason."""
+    """Running ounces and records by waste type, food category and loss reason.
+
+    Each micro-batch writes the running totals of the keys it changed;
+    `read_running_totals` gives the current table.
+    """
     lines = read_feed_stream(spark, landing_glob, max_files_per_trigger)
     totals = (
         parse_feed_lines(lines)
-        .groupBy("wasteType", "foodCategory", "lossReason")
+        .groupBy(*_RUNNING_KEYS)
         .agg(F.sum("quantity").cast("bigint").alias("totalQuantity"), F.count(F.lit(1)).alias("records"))
     )
     writer = (
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("update")
         .foreachBatch(_versioned_writer(output_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -147,32 +156,37 @@ def _batch_dirs(spark: SparkSession, output_dir: str) -> list[str]:
     return sorted(out)
 
 
-def read_latest_version(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
-    """The table written by the newest complete micro-batch (empty when none ran)."""
+def _batch_updates(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """Rows of every complete micro-batch under `output_dir`, with the batch id as text."""
     dirs = _batch_dirs(spark, output_dir)
     if not dirs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(dirs[-1])
+        return spark.createDataFrame([], schema + ", batch STRING")
+    return spark.read.schema(schema).parquet(*dirs).withColumn(
+        "batch", F.regexp_extract(F.input_file_name(), r"batch=([0-9]+)", 1)
+    )
+
+
+def _newest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Each key's values from the newest batch that wrote it (zero-padded ids sort as text)."""
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def read_running_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current running totals: wasteType, foodCategory, lossReason, totalQuantity, records."""
+    schema = "wasteType STRING, foodCategory STRING, lossReason STRING, totalQuantity BIGINT, records BIGINT"
+    return _newest_per_key(_batch_updates(spark, output_dir, schema), list(_RUNNING_KEYS), ["totalQuantity", "records"])
 
 
 def read_monthly_stream_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every event month's latest totals: year, month, totalQuantity, records."""
     schema = "event_month TIMESTAMP, totalQuantity BIGINT, records BIGINT"
-    dirs = _batch_dirs(spark, output_dir)
-    if not dirs:
-        updates = spark.createDataFrame([], schema + ", batch STRING")
-    else:
-        updates = spark.read.schema(schema).parquet(*dirs).withColumn(
-            "batch", F.regexp_extract(F.input_file_name(), r"batch=([0-9]+)", 1)
-        )
-    latest = updates.groupBy("event_month").agg(
-        F.max_by(F.struct("totalQuantity", "records"), F.col("batch")).alias("v")
-    )
+    latest = _newest_per_key(_batch_updates(spark, output_dir, schema), ["event_month"], ["totalQuantity", "records"])
     return latest.select(
         F.date_format("event_month", "yyyy").alias("year"),
         F.date_format("event_month", "MM").alias("month"),
-        F.col("v.totalQuantity").alias("totalQuantity"),
-        F.col("v.records").alias("records"),
+        "totalQuantity",
+        "records",
     )
 
 
