@@ -47,3 +47,15 @@ def test_job_command_runs_a_named_job(spark, scratch, test_data_dir):
         main(["job", "store_waste_totals", tables, out])
     with pytest.raises(SystemExit):
         main(["job", "no_such_job", tables, os.path.join(scratch, "x")])
+
+
+def test_report_command_with_extract_folders(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    write_text(os.path.join(src, "a.csv"), CORE_CSV)
+    out = os.path.join(scratch, "out")
+    assert main(["report", src, out, "--extract-folders"]) == 0
+    assert os.path.isdir(os.path.join(out, "preConsumerWasteRecords.csv"))
+    assert os.path.isfile(os.path.join(out, "aggregateQuantity.csv"))
+    # Seven of the ten core rows, the repeated one twice, are pre-consumer.
+    assert read_waste_csv(spark, os.path.join(out, "preConsumerWasteRecords.csv")).count() == 7

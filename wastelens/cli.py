@@ -1,6 +1,6 @@
 """Command line: the report job, the synthetic record job, and any named job.
 
-    python -m wastelens.cli report INPUT OUTPUT [--year Y [--month M]] [--overwrite]
+    python -m wastelens.cli report INPUT OUTPUT [--year Y [--month M]] [--overwrite] [--extract-folders]
     python -m wastelens.cli mock-records N OUTPUT [--seed S]
     python -m wastelens.cli job NAME TABLES_DIR OUTPUT [--overwrite]
     python -m wastelens.cli jobs
@@ -31,6 +31,11 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--month", type=int)
     r.add_argument("--breakdown-scope", choices=("all", "pre_consumer"))
     r.add_argument("--overwrite", action="store_true", help="replace existing report files")
+    r.add_argument(
+        "--extract-folders",
+        action="store_true",
+        help="write the two record extracts as folders of part files written in parallel, not single files",
+    )
     m = sub.add_parser("mock-records", help="write synthetic records as one mockdata.csv")
     m.add_argument("n", type=int, help="number of records")
     m.add_argument("output", help="folder to create; must not exist")
@@ -68,7 +73,9 @@ def main(argv: list[str] | None = None) -> int:
             from wastelens.sources.csv import read_waste_csv
 
             report = build_report(read_waste_csv(spark, args.input), args.year, args.month, args.breakdown_scope)
-            for name, path in write_report_csv(report, args.output, "overwrite" if args.overwrite else "errorifexists").items():
+            mode = "overwrite" if args.overwrite else "errorifexists"
+            written = write_report_csv(report, args.output, mode, single_file_extracts=not args.extract_folders)
+            for name, path in written.items():
                 print(f"{name}: {path}")
         elif args.command == "mock-records":
             from wastelens.jobs import run_mock_records_job
