@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastelens.functions.period import is_calendar_month, is_four_digit_year
@@ -35,18 +35,44 @@ def waste_forecast_by_store(records: DataFrame, history_months: int = HISTORY_MO
     store that records nothing discards nothing on paper) is extended one month
     ahead; with a single month of history the forecast is that month's total.
     Forecasts are clipped at zero. Everything is built-in aggregation: the
-    series is summed by a partial aggregation and the fit uses regr_slope and
-    regr_intercept per store.
+    series is summed by a partial aggregation, a window over each store's
+    months (a few dozen rows per store) fills in the empty months of its
+    history, and the fit uses regr_slope and regr_intercept per store, so the
+    records are scanned once.
     """
     if history_months < 1:
         raise ValueError("history_months must be positive")
     series = store_monthly_series(records)
-    last = series.groupBy("storeId").agg(F.max("m").alias("last_m"), F.min("m").alias("first_m"))
-    window_start = F.greatest(F.col("first_m"), F.col("last_m") - (history_months - 1))
-    months = last.select(
-        "storeId", "last_m", F.explode(F.sequence(window_start, F.col("last_m"))).alias("m")
+    store = Window.partitionBy("storeId")
+    last_m = F.max("m").over(store)
+    next_m = F.lead("m").over(store.orderBy("m"))
+    # Each recorded month stands for itself and the empty months up to the next recorded
+    # one; only those inside the last `history_months` months are emitted.
+    spans = series.select(
+        "storeId",
+        "m",
+        "ounces",
+        last_m.alias("last_m"),
+        F.greatest(F.col("m"), last_m - (history_months - 1)).alias("first_g"),
+        F.coalesce(next_m - 1, F.col("m")).alias("last_g"),
+    )
+    emitted = spans.select(
+        "storeId",
+        "last_m",
+        "m",
+        "ounces",
+        F.explode(
+            F.when(F.col("first_g") <= F.col("last_g"), F.sequence("first_g", "last_g")).otherwise(
+                F.array().cast("array<int>")
+            )
+        ).alias("g"),
+    )
+    filled = emitted.select(
+        "storeId",
+        "last_m",
+        F.col("g").alias("m"),
+        F.when(F.col("g") == F.col("m"), F.col("ounces")).otherwise(F.lit(0)).cast("bigint").alias("ounces"),
     )
-    filled = months.join(series, ["storeId", "m"], "left").fillna(0, subset=["ounces"])
     fit = filled.groupBy("storeId", "last_m").agg(
         F.count(F.lit(1)).alias("historyMonths"),
         F.regr_slope(F.col("ounces").cast("double"), F.col("m").cast("double")).alias("slope"),
