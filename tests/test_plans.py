@@ -66,9 +66,42 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, tables):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def _distinct_scans(df) -> dict[str, int]:
+    """Table name to number of distinct scans of it in the executed plan.
+
+    A cached relation prints its plan more than once; those copies share
+    their attribute ids and count once.
+    """
+    import re
+
+    scans = set(re.findall(r"FileScan parquet (\[[^\]]*\]).*?Location: \w+\([^)]*\)\[([^\]]*)\]", _all_plans(df)))
+    counts: dict[str, int] = {}
+    for _, location in scans:
+        table = os.path.basename(location.rstrip("/"))
+        counts[table] = counts.get(table, 0) + 1
+    return counts
+
+
 def test_share_reuses_the_category_totals(spark, tables):
-    plan = _all_plans(jobs.category_share_of_waste(spark, tables))
-    assert "ReusedExchange" in plan or plan.count("FileScan parquet") == 1
+    assert _distinct_scans(jobs.category_share_of_waste(spark, tables)) == {"waste_records.parquet": 1}
+
+
+@pytest.mark.parametrize(
+    "name,table",
+    [
+        ("reports_for_requests", "waste_records.parquet"),
+        ("waste_forecast_by_store", "waste_records.parquet"),
+        ("store_month_gap_fill", "waste_records.parquet"),
+        ("unusual_waste_days", "waste_records.parquet"),
+        ("feed_quality_by_store", "waste_feed.parquet"),
+    ],
+)
+def test_records_are_scanned_once(spark, tables, name, table):
+    assert _distinct_scans(getattr(jobs, name)(spark, tables))[table] == 1
+
+
+def test_resend_detection_scans_the_feed_twice_at_most(spark, tables):
+    assert _distinct_scans(jobs.resent_file_detection(spark, tables))["waste_feed.parquet"] <= 2
 
 
 def test_period_report_on_the_partitioned_store_reads_only_its_folders(spark, tmp_path):
