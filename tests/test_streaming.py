@@ -64,6 +64,9 @@ def test_monthly_totals_drop_rows_for_closed_months(spark, scratch):
     _replay(spark, scratch, lambda g: feed_streams.start_monthly_totals(spark, g, out, ckpt, lateness="62 days"), chunks)
     got = {(r["year"], r["month"]): (r["totalQuantity"], r["records"]) for r in feed_streams.read_monthly_stream_totals(spark, out).collect()}
     assert got == {("2021", "01"): (5, 1), ("2021", "02"): (7, 1), ("2021", "04"): (3, 1), ("2021", "05"): (11, 1)}
+    assert feed_streams.compact_monthly_stream_totals(spark, out) is not None
+    compacted = {(r["year"], r["month"]): (r["totalQuantity"], r["records"]) for r in feed_streams.read_monthly_stream_totals(spark, out).collect()}
+    assert compacted == got
 
 
 def test_file_set_is_the_fixture(spark):
@@ -75,3 +78,27 @@ def test_store_of_a_stream_that_landed_nothing_reads_empty(spark, scratch):
 
     back = feed_streams.read_record_store(spark, os.path.join(scratch, "never-written"))
     assert back.count() == 0 and back.schema == STORE_SCHEMA
+
+
+def test_compacted_running_totals_read_the_same(spark, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    landing = os.path.join(scratch, "landing")
+    assert feed_streams.compact_running_totals(spark, out) is None  # nothing has run yet
+    snapshots = []
+    for i, rows in enumerate(_chunks()):
+        _land(spark, landing, i, rows)
+        feed_streams.start_running_totals(spark, os.path.join(landing, "*"), out, ckpt).awaitTermination()
+        if i == 1:
+            # Compact mid-stream; later batches are read on top of the snapshot.
+            snapshots.append(feed_streams.compact_running_totals(spark, out))
+            assert feed_streams.compact_running_totals(spark, out) == snapshots[0]
+    batch = (
+        parse_feed_lines(spark.createDataFrame(feed_rows(), FEED_SCHEMA))
+        .groupBy("wasteType", "foodCategory", "lossReason")
+        .agg(F.sum("quantity").cast("bigint").alias("totalQuantity"), F.count(F.lit(1)).alias("records"))
+    )
+    want = Counter(tuple(r) for r in batch.collect())
+    assert Counter(tuple(r) for r in feed_streams.read_running_totals(spark, out).collect()) == want
+    snapshots.append(feed_streams.compact_running_totals(spark, out))
+    assert snapshots[1] != snapshots[0]
+    assert Counter(tuple(r) for r in feed_streams.read_running_totals(spark, out).collect()) == want

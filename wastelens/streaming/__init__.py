@@ -1,6 +1,8 @@
 """Structured Streaming jobs over delivered feed files as they land."""
 
 from wastelens.streaming.feed_streams import (
+    compact_monthly_stream_totals,
+    compact_running_totals,
     read_monthly_stream_totals,
     read_record_store,
     read_running_totals,
@@ -10,6 +12,8 @@ from wastelens.streaming.feed_streams import (
 )
 
 __all__ = [
+    "compact_monthly_stream_totals",
+    "compact_running_totals",
     "read_monthly_stream_totals",
     "read_record_store",
     "read_running_totals",

@@ -24,6 +24,7 @@ file:
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,7 +143,9 @@ def start_monthly_totals(
     return _trigger(writer, available_now, processing_time).start()
 
 
-def _batch_dirs(spark: SparkSession, output_dir: str) -> list[str]:
+def _complete_dirs(spark: SparkSession, output_dir: str, prefix: str) -> list[tuple[str, str]]:
+    """(id, folder) of the folders `<prefix><id>[-attempt]` under `output_dir` whose write
+    completed (a `_SUCCESS` marker), by id."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(output_dir)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -151,19 +154,38 @@ def _batch_dirs(spark: SparkSession, output_dir: str) -> list[str]:
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(status.getPath().toString())
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append((name[len(prefix) :].split("-")[0], status.getPath().toString()))
     return sorted(out)
 
 
-def _batch_updates(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
-    """Rows of every complete micro-batch under `output_dir`, with the batch id as text."""
-    dirs = _batch_dirs(spark, output_dir)
-    if not dirs:
+def _batch_updates(spark: SparkSession, output_dir: str, schema: str, upto: str | None = None) -> DataFrame:
+    """Rows written per micro-batch, with the batch id as text: the newest complete
+    snapshot (as of its batch) and every complete batch after it, up to `upto`."""
+    snapshots = _complete_dirs(spark, output_dir, "snapshot=")
+    if upto is not None:
+        snapshots = [(i, d) for i, d in snapshots if i <= upto]
+    since, parts = None, []
+    if snapshots:
+        since, folder = snapshots[-1]
+        parts.append(spark.read.schema(schema).parquet(folder).withColumn("batch", F.lit(since)))
+    batches = [
+        d
+        for i, d in _complete_dirs(spark, output_dir, "batch=")
+        if (since is None or i > since) and (upto is None or i <= upto)
+    ]
+    if batches:
+        parts.append(
+            spark.read.schema(schema)
+            .parquet(*batches)
+            .withColumn("batch", F.regexp_extract(F.input_file_name(), r"batch=([0-9]+)", 1))
+        )
+    if not parts:
         return spark.createDataFrame([], schema + ", batch STRING")
-    return spark.read.schema(schema).parquet(*dirs).withColumn(
-        "batch", F.regexp_extract(F.input_file_name(), r"batch=([0-9]+)", 1)
-    )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _newest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -172,16 +194,47 @@ def _newest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> D
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def _compact(spark: SparkSession, output_dir: str, schema: str, keys: list[str], values: list[str]) -> str | None:
+    """Write each key's newest row over all complete batches as `snapshot=<last batch id>`.
+
+    Readers then read that snapshot and only the batches after it, so reading
+    no longer grows with the stream's age. Each attempt writes a fresh folder
+    and counts once complete, so it may run while the stream keeps writing
+    and may be rerun after a failure. Returns the snapshot folder, or None
+    when no batch has completed.
+    """
+    batches = _complete_dirs(spark, output_dir, "batch=")
+    if not batches:
+        return None
+    upto = batches[-1][0]
+    done = [d for i, d in _complete_dirs(spark, output_dir, "snapshot=") if i == upto]
+    if done:
+        return done[-1]
+    target = os.path.join(output_dir, f"snapshot={upto}-{uuid.uuid4().hex}")
+    _newest_per_key(_batch_updates(spark, output_dir, schema, upto), keys, values).write.parquet(target)
+    return [d for i, d in _complete_dirs(spark, output_dir, "snapshot=") if i == upto][-1]
+
+
+_RUNNING_TOTALS_SCHEMA = "wasteType STRING, foodCategory STRING, lossReason STRING, totalQuantity BIGINT, records BIGINT"
+_MONTHLY_STREAM_SCHEMA = "event_month TIMESTAMP, totalQuantity BIGINT, records BIGINT"
+_STREAM_VALUES = ["totalQuantity", "records"]
+
+
 def read_running_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current running totals: wasteType, foodCategory, lossReason, totalQuantity, records."""
-    schema = "wasteType STRING, foodCategory STRING, lossReason STRING, totalQuantity BIGINT, records BIGINT"
-    return _newest_per_key(_batch_updates(spark, output_dir, schema), list(_RUNNING_KEYS), ["totalQuantity", "records"])
+    updates = _batch_updates(spark, output_dir, _RUNNING_TOTALS_SCHEMA)
+    return _newest_per_key(updates, list(_RUNNING_KEYS), _STREAM_VALUES)
+
+
+def compact_running_totals(spark: SparkSession, output_dir: str) -> str | None:
+    """Snapshot the running totals so later reads skip the batches it covers."""
+    return _compact(spark, output_dir, _RUNNING_TOTALS_SCHEMA, list(_RUNNING_KEYS), _STREAM_VALUES)
 
 
 def read_monthly_stream_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every event month's latest totals: year, month, totalQuantity, records."""
-    schema = "event_month TIMESTAMP, totalQuantity BIGINT, records BIGINT"
-    latest = _newest_per_key(_batch_updates(spark, output_dir, schema), ["event_month"], ["totalQuantity", "records"])
+    updates = _batch_updates(spark, output_dir, _MONTHLY_STREAM_SCHEMA)
+    latest = _newest_per_key(updates, ["event_month"], _STREAM_VALUES)
     return latest.select(
         F.date_format("event_month", "yyyy").alias("year"),
         F.date_format("event_month", "MM").alias("month"),
@@ -190,6 +243,11 @@ def read_monthly_stream_totals(spark: SparkSession, output_dir: str) -> DataFram
     )
 
 
+def compact_monthly_stream_totals(spark: SparkSession, output_dir: str) -> str | None:
+    """Snapshot the monthly stream totals so later reads skip the batches it covers."""
+    return _compact(spark, output_dir, _MONTHLY_STREAM_SCHEMA, ["event_month"], _STREAM_VALUES)
+
+
 def read_record_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The streamed record store, through the sink's commit log, with the explicit schema.
 
