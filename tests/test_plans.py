@@ -118,6 +118,7 @@ def test_period_report_on_the_partitioned_store_reads_only_its_folders(spark, tm
     month = waste_summary(stored, year=2021, month=3)
     plan = month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan and "(month#" in plan
-    assert sorted(map(tuple, month.collect()), key=repr) == sorted(
-        map(tuple, waste_summary(raw, year=2021, month=3).collect()), key=repr
-    )
+    for year, month_ in ((2021, 3), (2021, None), (2020, 1), (2021, 2), (2020, None), (1999, None)):
+        assert sorted(map(tuple, waste_summary(stored, year=year, month=month_).collect()), key=repr) == sorted(
+            map(tuple, waste_summary(raw, year=year, month=month_).collect()), key=repr
+        )
