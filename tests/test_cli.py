@@ -59,3 +59,13 @@ def test_report_command_with_extract_folders(spark, scratch):
     assert os.path.isfile(os.path.join(out, "aggregateQuantity.csv"))
     # Seven of the ten core rows, the repeated one twice, are pre-consumer.
     assert read_waste_csv(spark, os.path.join(out, "preConsumerWasteRecords.csv")).count() == 7
+
+
+def test_job_command_passes_parameters(spark, scratch, test_data_dir):
+    tables = os.path.join(test_data_dir, "sf0.001")
+    out = os.path.join(scratch, "top2")
+    assert main(["job", "top_stores_by_month", tables, out, "--param", "k=2"]) == 0
+    per_month = spark.read.parquet(out).groupBy("year", "month").count().collect()
+    assert per_month and max(r["count"] for r in per_month) == 2
+    with pytest.raises(SystemExit):
+        main(["job", "top_stores_by_month", tables, os.path.join(scratch, "bad"), "--param", "depth=2"])

@@ -2,7 +2,7 @@
 
     python -m wastelens.cli report INPUT OUTPUT [--year Y [--month M]] [--overwrite] [--extract-folders]
     python -m wastelens.cli mock-records N OUTPUT [--seed S]
-    python -m wastelens.cli job NAME TABLES_DIR OUTPUT [--overwrite]
+    python -m wastelens.cli job NAME TABLES_DIR OUTPUT [--overwrite] [--param NAME=VALUE ...]
     python -m wastelens.cli jobs
 
 `report` reads every headerless CSV file under INPUT and writes the five
@@ -45,6 +45,13 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("tables", help="folder holding waste_records, waste_feed and report_requests")
     j.add_argument("output", help="folder to write the result into")
     j.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
+    j.add_argument(
+        "--param",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a job parameter such as year=2020, month=3, k=5 or n=10 (repeatable)",
+    )
     sub.add_parser("jobs", help="list the job names")
     return p
 
@@ -63,6 +70,20 @@ def job_names() -> list[str]:
     return sorted(names)
 
 
+def job_params(job, pairs: list[str]) -> dict:
+    """`NAME=VALUE` pairs as keyword arguments of `job`; whole numbers become integers."""
+    import inspect
+
+    accepted = list(inspect.signature(job).parameters)[2:]
+    params = {}
+    for pair in pairs:
+        name, sep, value = pair.partition("=")
+        if not sep or name not in accepted:
+            raise SystemExit(f"{job.__name__} takes {accepted or 'no parameters'}, got {pair!r}")
+        params[name] = int(value) if value.lstrip("-").isdigit() else value
+    return params
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     existing = SparkSession.getActiveSession()
@@ -88,7 +109,8 @@ def main(argv: list[str] | None = None) -> int:
 
             if args.name not in job_names():
                 raise SystemExit(f"unknown job {args.name!r}; see the jobs command")
-            result = getattr(jobs, args.name)(spark, args.tables)
+            job = getattr(jobs, args.name)
+            result = job(spark, args.tables, **job_params(job, args.param))
             result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.output)
             print(args.output)
     finally:
