@@ -30,6 +30,8 @@ RECORD_JOBS = [
     "label_quality_audit", "duplicate_records_report", "approx_distinct_recorders_by_store",
     "approx_quantity_percentiles_by_category", "waste_forecast_by_store", "report_request_validation",
     "reports_for_requests", "feed_file_audit", "feed_arrival_lag", "resent_file_detection",
+    "store_month_gap_fill", "recorder_data_quality", "weekday_waste_profile", "unusual_waste_days",
+    "feed_quality_by_store",
 ]
 
 
