@@ -93,4 +93,6 @@ def clean_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     rows = rows.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
     left = F.regexp_count("cleaned", F.lit(f"[^{SPACE}]+"))
-    return rows.withColumn("kept", ~F.col("base_failed") & (100 * left >= MIN_KEPT_PERCENT * F.col("n_words")))
+    rows = rows.withColumn("kept", ~F.col("base_failed") & (100 * left >= MIN_KEPT_PERCENT * F.col("n_words")))
+    # As generated columns, so that a filter on them doesn't compute all of this again.
+    return rows.select("doc", F.inline(F.array(F.struct(*rows.columns[1:]))))
