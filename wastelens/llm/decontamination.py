@@ -116,6 +116,15 @@ def _find(words, counts, keys, size, phrases, vocabulary, slack) -> tuple[np.nda
     return whole[phrase], start
 
 
+def _by_document(phrase, start, doc_starts, slack) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The matches of each document that has any."""
+    doc = np.searchsorted(doc_starts, start + slack, side="right") - 1
+    order = np.argsort(doc, kind="stable")
+    found, first = np.unique(doc[order], return_index=True)
+    parts = zip(np.split(phrase[order], first[1:]), np.split(start[order], first[1:]), strict=True)
+    return dict(zip(found.tolist(), parts, strict=False))
+
+
 def _item_blocks(items: DataFrame, id_column: str, text_column: str) -> Iterator[list[tuple[str, str]]]:
     """The items in blocks of bounded size, fetched one after the other."""
     held, size = [], 0
@@ -154,6 +163,7 @@ def find_items(
         def search(batches, queries=queries):
             vocabulary, phrases, owner, names = queries.value
             length = (phrases >= 0).sum(axis=1)
+            nothing = (np.empty(0, np.int64), np.empty(0, np.int64))
             for batch in batches:
                 for row in range(batch.num_rows):
                     part = batch.slice(row, 1)
@@ -168,22 +178,20 @@ def find_items(
                     keys = np.repeat(np.arange(len(counts)), counts) * size + places
                     doc_starts = np.cumsum(sizes + GAP) - sizes
                     exact, near = (
-                        (phrase, start, np.searchsorted(doc_starts, start + slack, side="right") - 1)
+                        _by_document(*_find(words, counts, keys, size, phrases, vocabulary, slack), doc_starts, slack)
                         for slack in (0, SLACK)
-                        for phrase, start in [_find(words, counts, keys, size, phrases, vocabulary, slack)]
                     )
-                    docs = np.union1d(exact[2], near[2])
                     result = []
-                    for doc in docs.tolist():
-                        of, begins = (x[exact[2] == doc] for x in exact[:2])
-                        spans = sorted(set(zip((begins - doc_starts[doc]).tolist(), length[of].tolist(), strict=True)))
+                    for doc in sorted(exact.keys() | near.keys()):
+                        of, begins = exact.get(doc, nothing)
+                        spans = set(zip((begins - doc_starts[doc]).tolist(), length[of].tolist(), strict=True))
                         result.append(
                             {
                                 "segment": part.column("segment")[0].as_py(),
                                 "doc": doc,
-                                "spans": [{"start": a, "end": a + n} for a, n in spans],
+                                "spans": [{"start": a, "end": a + n} for a, n in sorted(spans)],
                                 "items": sorted({names[x] for x in owner[of].tolist()}),
-                                "near_items": sorted({names[x] for x in owner[near[0][near[2] == doc]].tolist()}),
+                                "near_items": sorted({names[x] for x in owner[near.get(doc, nothing)[0]].tolist()}),
                             }
                         )
                     if result:

@@ -36,7 +36,9 @@ CLASSES = OWN_CLASSES + ENDINGS
 BUCKETS = 1 << 14
 BATCH = 4096
 ROUNDS = 1
-RATE = 0.3
+RATE = 0.2
+# Squared slope that a feature starts with, so that its first texts don't decide alone.
+DAMPING = 3.0
 
 
 def _ending_hashes(words: pa.Array, length: int) -> np.ndarray:
@@ -103,7 +105,7 @@ def _learn(weights: np.ndarray, bias: np.ndarray, squares: np.ndarray, features:
         met = feature[order[first]]
         step = np.add.reduceat(slopes[order], first, axis=0)
         squares[met] += np.square(step).mean(axis=1)
-        weights[met] += RATE / np.sqrt(squares[met] + 1e-6)[:, None] * step
+        weights[met] += RATE / np.sqrt(squares[met])[:, None] * step
 
 
 @dataclass
@@ -161,7 +163,7 @@ def train(docs: DataFrame, rounds: int = ROUNDS, text_column: str = "text") -> L
         def learn(batches, shared=shared):
             vocabulary, start = shared.value
             weights, bias = start.copy(), _bias(vocabulary)
-            squares, met = np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.int64)
+            squares, met = np.full(BUCKETS, DAMPING, np.float32), np.zeros(BUCKETS, np.int64)
             for block in text_blocks(batches):
                 _, classes, features, *_ = _stream(block.column("text"), vocabulary)
                 for at in range(0, len(classes), BATCH):

@@ -21,8 +21,10 @@ from wastelens.llm.tokens import share
 TRAINING_ROWS = 20_000
 # Words in fewer training texts get no weight.
 MIN_TEXTS = 3
-ROUNDS = 150
-L1 = 2e-4
+ROUNDS = 300
+L1 = 5e-5
+# Squared slope that a word starts with: rare words, whose slopes are small, learn slowly.
+DAMPING = 1e-5
 
 
 def _sigmoid(x):
@@ -60,7 +62,7 @@ def fit(texts: list[list[str]], grades: np.ndarray) -> SeverityModel:
     words = flat.dictionary.filter(pa.array(common)).to_numpy(zero_copy_only=False)
     shares = np.array([(grades > k).mean() for k in range(top)]).clip(1e-4, 1 - 1e-4)
     weights, thresholds = np.zeros(len(words)), np.sort(np.log(1 / shares - 1))
-    squares, threshold_squares = np.full(len(words), 1e-12), np.full(top, 1e-12)
+    squares, threshold_squares = np.full(len(words), DAMPING), np.full(top, DAMPING)
     for _ in range(ROUNDS):
         scores = np.bincount(row, weights[column], len(texts))
         over = _sigmoid(scores[:, None] - thresholds)
