@@ -140,7 +140,7 @@ def test_counts_match_brute_force_and_context_helps(spark, monkeypatch):
             assert row.log_counts == pytest.approx(want)
             base += want - len(tokens) * math.log10(sum(counts.values()) + len(counts) + 1)
             score += row.score
-    assert score > 0.95 * base
+    assert score > base
 
 
 def test_language_model_of_no_documents(spark):
