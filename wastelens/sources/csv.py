@@ -1,6 +1,6 @@
 """Delivered waste CSV files: headerless, seven fields, malformed lines kept.
 
-Files are read with a fixed schema (never inferred) in permissive mode, so a
+Every line is parsed by itself with a fixed schema (never inferred) in permissive mode, so a
 short line is padded with nulls, fields past the seventh are dropped, a header
 line is data, and no line makes the read fail. The integer fields are read as
 text and converted strictly (see functions.numbers.strict_int).
@@ -22,6 +22,8 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "sep": ",",
     "quote": '"',
+    # A quote within quotes is doubled; a backslash is a character like any other.
+    "escape": '"',
     "encoding": "UTF-8",
 }
 
@@ -41,14 +43,18 @@ def typed_records(text_records: DataFrame, *keep: str) -> DataFrame:
 
 
 def read_waste_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read every CSV file under `path` headerless into the seven-column record schema."""
-    text = (
-        spark.read.schema(RECORD_TEXT_SCHEMA)
-        .options(**CSV_READ_OPTIONS)
-        .option("recursiveFileLookup", "true")
-        .csv(path)
-    )
-    return typed_records(text).select(*RECORD_COLUMNS)
+    """Read every delivered CSV file under `path` headerless into the seven-column record schema.
+
+    Each line that isn't empty gives one row, as in `sources.feed`.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).where(F.col("value") != "")
+    return typed_records(lines.select(record_text_struct(F.col("value")).alias("r")).select("r.*"))
+
+
+def read_csv_output(spark: SparkSession, path: str) -> DataFrame:
+    """Read back what the library's CSV sinks wrote, whose quoted fields may hold line breaks."""
+    text = spark.read.schema(RECORD_TEXT_SCHEMA).options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(path)
+    return typed_records(text)
 
 
 def record_text_struct(line) -> F.Column:
