@@ -69,6 +69,18 @@ def test_monthly_totals_drop_rows_for_closed_months(spark, scratch):
     assert compacted == got
 
 
+def test_a_wrong_year_closes_no_month(spark, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    line = "{}/10/{} 1:1:1,Ann,1,Meat,Pre-consumer,Expiration,1"
+    chunks = [[("f0", 1, dt.datetime(2021, 3, 2), line.format("01", 2099))]]
+    for month in (3, 4, 5, 6, 7):
+        chunks.append([(f"f{month}", 1, dt.datetime(2021, month, 20), line.format(f"{month:02d}", 2021))])
+    chunks.append([("late", 1, dt.datetime(2021, 7, 21), line.format("03", 2021))])
+    _replay(spark, scratch, lambda g: feed_streams.start_monthly_totals(spark, g, out, ckpt, lateness="62 days"), chunks)
+    got = {(r["year"], r["month"]): r["records"] for r in feed_streams.read_monthly_stream_totals(spark, out).collect()}
+    assert got == {("2099", "01"): 1, **{("2021", f"{month:02d}"): 1 for month in (3, 4, 5, 6, 7)}}
+
+
 def test_file_set_is_the_fixture(spark):
     assert len(FILES) == 5
 

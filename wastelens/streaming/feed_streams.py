@@ -16,9 +16,10 @@ file:
   text, so the key count grows with the data and rewriting every key per
   batch would not scale. `read_running_totals` takes each key's newest row;
 * `start_monthly_totals` totals ounces by event month with a watermark: a
-  month closes once the newest event month is more than `lateness` ahead of
+  month closes once newer months have arrived that are more than `lateness` ahead of
   it, its state is dropped, and rows that arrive for a closed month are
-  discarded instead of reopening it.
+  discarded instead of reopening it. A timestamp later than its file's arrival must be
+  wrong, so it closes nothing: such a row counts as of the month it arrived in.
 """
 
 from __future__ import annotations
@@ -128,11 +129,12 @@ def start_monthly_totals(
     """
     lines = read_feed_stream(spark, landing_glob, max_files_per_trigger)
     t = parse_record_timestamp("timestamp")
-    rows = parse_feed_lines(lines).withColumn("t", t).filter(F.col("t.valid"))
+    rows = parse_feed_lines(lines, keep=("received_at",)).withColumn("t", t).filter(F.col("t.valid"))
     rows = rows.withColumn("event_month", F.to_timestamp(F.date_trunc("month", F.col("t.day"))))
+    rows = rows.withColumn("known_month", F.least("event_month", F.date_trunc("month", "received_at")))
     totals = (
-        rows.withWatermark("event_month", lateness)
-        .groupBy("event_month")
+        rows.withWatermark("known_month", lateness)
+        .groupBy("known_month", "event_month")
         .agg(F.sum("quantity").cast("bigint").alias("totalQuantity"), F.count(F.lit(1)).alias("records"))
     )
     writer = (
@@ -216,7 +218,8 @@ def _compact(spark: SparkSession, output_dir: str, schema: str, keys: list[str],
 
 
 _RUNNING_TOTALS_SCHEMA = "wasteType STRING, foodCategory STRING, lossReason STRING, totalQuantity BIGINT, records BIGINT"
-_MONTHLY_STREAM_SCHEMA = "event_month TIMESTAMP, totalQuantity BIGINT, records BIGINT"
+_MONTHLY_KEYS = ["known_month", "event_month"]
+_MONTHLY_STREAM_SCHEMA = "known_month TIMESTAMP, event_month TIMESTAMP, totalQuantity BIGINT, records BIGINT"
 _STREAM_VALUES = ["totalQuantity", "records"]
 
 
@@ -234,7 +237,8 @@ def compact_running_totals(spark: SparkSession, output_dir: str) -> str | None:
 def read_monthly_stream_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every event month's latest totals: year, month, totalQuantity, records."""
     updates = _batch_updates(spark, output_dir, _MONTHLY_STREAM_SCHEMA)
-    latest = _newest_per_key(updates, ["event_month"], _STREAM_VALUES)
+    latest = _newest_per_key(updates, _MONTHLY_KEYS, _STREAM_VALUES)
+    latest = latest.groupBy("event_month").agg(*[F.sum(value).alias(value) for value in _STREAM_VALUES])
     return latest.select(
         F.date_format("event_month", "yyyy").alias("year"),
         F.date_format("event_month", "MM").alias("month"),
@@ -245,7 +249,7 @@ def read_monthly_stream_totals(spark: SparkSession, output_dir: str) -> DataFram
 
 def compact_monthly_stream_totals(spark: SparkSession, output_dir: str) -> str | None:
     """Snapshot the monthly stream totals so later reads skip the batches it covers."""
-    return _compact(spark, output_dir, _MONTHLY_STREAM_SCHEMA, ["event_month"], _STREAM_VALUES)
+    return _compact(spark, output_dir, _MONTHLY_STREAM_SCHEMA, _MONTHLY_KEYS, _STREAM_VALUES)
 
 
 def read_record_store(spark: SparkSession, store_dir: str) -> DataFrame:
