@@ -152,3 +152,42 @@ def test_extracts_as_part_file_folders(spark, scratch):
     assert os.path.isfile(os.path.join(out, "aggregateQuantity.csv"))
     back = read_waste_csv(spark, os.path.join(out, "preConsumerWasteRecords.csv"))
     assert back.count() == odd_records(spark).filter(F.col("wasteType") == "Pre-consumer").count()
+
+
+def test_report_tables_as_parquet(spark, core, scratch):
+    from wastelens.plans.report import read_report_totals, write_report_parquet
+
+    out = os.path.join(scratch, "tables")
+    targets = write_report_parquet(build_report(core, 2021, 3), out)
+    assert sorted(os.listdir(out)) == sorted(targets) and len(targets) == 5
+    totals = {(r["dimension"], r["label"]): r["totalQuantity"] for r in read_report_totals(spark, targets).collect()}
+    assert totals == {
+        ("wasteType", "Pre-consumer"): 91, ("wasteType", "Post-consumer"): 100,
+        ("foodCategory", "Dairy, Eggs & Cheese"): 50, ("foodCategory", "Meat"): 41,
+        ("lossReason", "Contamination"): 1, ("lossReason", "Expiration"): 40, ("lossReason", "Storage Failure"): 50,
+    }
+    assert spark.read.parquet(targets["preConsumerWasteRecords"]).count() == 4
+    assert spark.read.parquet(targets["postConsumerWasteRecords"]).count() == 1
+    os.rename(targets["aggregateQuantity"], os.path.join(scratch, "moved"))
+    with pytest.raises(OutputExistsError):
+        write_report_parquet(build_report(core), out)
+    assert not os.path.exists(targets["aggregateQuantity"])
+
+
+def test_monthly_reports_per_store(spark, core):
+    from wastelens.plans.report import store_monthly_reports
+
+    rows = [
+        ("03/01/2021 1:1:1", "Ann", 1, "Meat", "Pre-consumer", "Expiration", 4),
+        ("03/09/2021 1:1:1", "Ann", 1, "Meat", "Pre-consumer", "Expiration", 5),
+        ("03/09/2021 1:1:1", "Ann", 1, "Prepared Meal", "Post-consumer", "Customer Meal Disposal", 6),
+        ("04/01/2021 1:1:1", "Bo", 2, "Deli", "Pre-consumer", "Contamination", None),
+    ]
+    found = store_monthly_reports(spark.createDataFrame(rows, core.schema)).collect()
+    assert {tuple(r) for r in found} == {
+        (1, "2021", "03", "wasteType", "Pre-consumer", 9), (1, "2021", "03", "wasteType", "Post-consumer", 6),
+        (1, "2021", "03", "foodCategory", "Meat", 9), (1, "2021", "03", "lossReason", "Expiration", 9),
+        (2, "2021", "04", "wasteType", "Pre-consumer", None), (2, "2021", "04", "foodCategory", "Deli", None),
+        (2, "2021", "04", "lossReason", "Contamination", None),
+    }
+    assert len(found) == 7

@@ -22,12 +22,15 @@ from wastelens.plans import report as report_plans
 from wastelens.plans import requests as request_plans
 from wastelens.session import new_output_dir
 from wastelens.sinks.files import write_csv_directory, write_partitioned_parquet, write_single_csv
-from wastelens.sources.csv import read_waste_csv
+from wastelens.sources.csv import read_csv_output
 from wastelens.sources.tables import read_dated_parquet, read_table
 
 # Period used by jobs that need one year or one month.
 DEFAULT_YEAR = 2021
 DEFAULT_MONTH = 3
+# Month that the forecast job looks at.
+COMING_YEAR = 2022
+COMING_MONTH = 1
 # Labels kept by the label-filter jobs.
 DEFAULT_FOOD_CATEGORIES = ("Prepared Meal", "Fruit, Vegetables & Herbs")
 DEFAULT_LOSS_REASONS = ("Expiration", "Customer Meal Disposal")
@@ -252,9 +255,11 @@ def approx_distinct_recorders_by_store(spark: SparkSession, tables_dir: str) ->
     return approx.approx_distinct_recorders_by_store(_records(spark, tables_dir))
 
 
-def waste_forecast_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+def waste_forecast_by_store(
+    spark: SparkSession, tables_dir: str, year: int = COMING_YEAR, month: int = COMING_MONTH
+) -> DataFrame:
     """Each store's forecast ounces for the month after its last recorded month."""
-    return forecast.waste_forecast_by_store(_records(spark, tables_dir))
+    return forecast.waste_forecast_by_store(_records(spark, tables_dir), year, month)
 
 
 # --- synthetic records ------------------------------------------------------------
@@ -281,7 +286,7 @@ def mock_records_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_S
     """Generate as many records as waste_records holds into one mockdata.csv and read it back."""
     n = _records(spark, tables_dir).count()
     target = run_mock_records_job(spark, n, new_output_dir(spark, "mock-records"), seed)
-    return read_waste_csv(spark, target)
+    return read_csv_output(spark, target)
 
 
 # --- sinks ------------------------------------------------------------------------------
@@ -291,14 +296,14 @@ def csv_single_file_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all records as one headerless CSV file and read it back."""
     target = os.path.join(new_output_dir(spark, "single-csv"), "records.csv")
     write_single_csv(_records(spark, tables_dir), target)
-    return read_waste_csv(spark, target)
+    return read_csv_output(spark, target)
 
 
 def csv_directory_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all records as a directory of headerless CSV part files and read it back."""
     target = new_output_dir(spark, "csv-directory")
     write_csv_directory(_records(spark, tables_dir), target)
-    return read_waste_csv(spark, target)
+    return read_csv_output(spark, target)
 
 
 def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,13 +403,14 @@ def ingest_feed_to_partitioned_store(spark: SparkSession, tables_dir: str) -> Da
     """Merge the whole feed into a partitioned record store in arrival batches, with reloads.
 
     The feed is replayed as three batches of whole files by first arrival;
-    the second and third batches are then loaded again, overlapping, which
-    must replace rather than add rows. Returns the store read back.
+    the second arrives cut short at first, then whole together with the third, which is
+    new, and the third once more. Rows must be replaced rather than added. Returns the
+    store read back.
     """
     feed = _feed(spark, tables_dir)
     store_dir = new_output_dir(spark, "record-store")
     first, second, third = _arrival_batches(feed, ["2021-01-01 00:00:00", "2022-01-01 00:00:00"])
-    for batch in (first, second, third, second.unionByName(third)):
+    for batch in (first, second.where("line_no > 1"), second.unionByName(third), third):
         feed_plans.merge_into_record_store(spark, batch, store_dir)
     return feed_plans.read_record_store(spark, store_dir)
 
@@ -428,20 +434,20 @@ def incremental_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _report_job(spark: SparkSession, tables_dir: str, name: str, year: int | None, month: int | None) -> DataFrame:
     report = report_plans.build_report(_records(spark, tables_dir), year, month)
-    report_plans.write_report_csv(report, new_output_dir(spark, name))
+    report_plans.write_report_csv(report, new_output_dir(spark, name), single_file_extracts=False)
     return report.summary
 
 
 def report_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the all-time report's five CSV files; return its totals as one table."""
+    """Write the all-time report's totals as CSV files and its extracts as folders of them; return the totals."""
     return _report_job(spark, tables_dir, "report-all-time", None, None)
 
 
 def report_year(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Write one year's report (default 2021) as five CSV files; return its totals."""
+    """Write one year's report (default 2021) as the all-time report is written; return its totals."""
     return _report_job(spark, tables_dir, "report-year", year, None)
 
 
 def report_month(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
-    """Write one month's report (default March 2021) as five CSV files; return its totals."""
+    """Write one month's report (default March 2021) as the all-time report is written; return its totals."""
     return _report_job(spark, tables_dir, "report-month", year, month)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wastelens.functions.period import is_calendar_month, is_four_digit_year
+from wastelens.functions.period import is_calendar_month, is_four_digit_year, validate_period
 from wastelens.operators.filters import with_period
 
 # Months of history, counted back from a store's last recorded month, that the trend is fitted on.
@@ -27,66 +27,43 @@ def store_monthly_series(records: DataFrame) -> DataFrame:
     )
 
 
-def waste_forecast_by_store(records: DataFrame, history_months: int = HISTORY_MONTHS) -> DataFrame:
-    """Forecast each store's ounces for the month after its last recorded month.
+def waste_forecast_by_store(
+    records: DataFrame, year: int, month: int, history_months: int = HISTORY_MONTHS
+) -> DataFrame:
+    """Forecast each store's ounces for one coming month, the same for all stores.
 
-    A least-squares line through the store's monthly totals of the last
-    `history_months` months (months without records count as zero, since a
-    store that records nothing discards nothing on paper) is extended one month
-    ahead; with a single month of history the forecast is that month's total.
-    Forecasts are clipped at zero. Everything is built-in aggregation: the
-    series is summed by a partial aggregation, a window over each store's
-    months (a few dozen rows per store) fills in the empty months of its
-    history, and the fit uses regr_slope and regr_intercept per store, so the
-    records are scanned once.
+    A least-squares line through the store's monthly totals of the `history_months`
+    months before is extended to that month. Months without records count as zero
+    from the store's first recorded month on, so a store that stopped recording
+    fades out; records dated in the forecast month or later are ignored. With a
+    single month of history the forecast is that month's total. Forecasts are
+    clipped at zero. The records are scanned once: a partial aggregation sums the
+    series, and a window over each store's months (a few dozen rows per store)
+    fills in the empty ones.
     """
     if history_months < 1:
         raise ValueError("history_months must be positive")
-    series = store_monthly_series(records)
-    store = Window.partitionBy("storeId")
-    last_m = F.max("m").over(store)
-    next_m = F.lead("m").over(store.orderBy("m"))
-    # Each recorded month stands for itself and the empty months up to the next recorded
-    # one; only those inside the last `history_months` months are emitted.
-    spans = series.select(
-        "storeId",
-        "m",
-        "ounces",
-        last_m.alias("last_m"),
-        F.greatest(F.col("m"), last_m - (history_months - 1)).alias("first_g"),
-        F.coalesce(next_m - 1, F.col("m")).alias("last_g"),
-    )
-    emitted = spans.select(
-        "storeId",
-        "last_m",
-        "m",
-        "ounces",
-        F.explode(
-            F.when(F.col("first_g") <= F.col("last_g"), F.sequence("first_g", "last_g")).otherwise(
-                F.array().cast("array<int>")
-            )
-        ).alias("g"),
-    )
-    filled = emitted.select(
-        "storeId",
-        "last_m",
-        F.col("g").alias("m"),
-        F.when(F.col("g") == F.col("m"), F.col("ounces")).otherwise(F.lit(0)).cast("bigint").alias("ounces"),
-    )
-    fit = filled.groupBy("storeId", "last_m").agg(
-        F.count(F.lit(1)).alias("historyMonths"),
-        F.regr_slope(F.col("ounces").cast("double"), F.col("m").cast("double")).alias("slope"),
-        F.regr_intercept(F.col("ounces").cast("double"), F.col("m").cast("double")).alias("intercept"),
+    validate_period(year, month)
+    target = year * 12 + month - 1
+    series = store_monthly_series(records).where(F.col("m") < target)
+    # Each recorded month stands for itself and the empty months up to the next recorded one.
+    upto = F.coalesce(F.lead("m").over(Window.partitionBy("storeId").orderBy("m")), F.lit(target)) - 1
+    since = F.greatest(F.col("m"), F.lit(target - history_months))
+    spans = series.withColumns({"since": since, "upto": upto}).where("since <= upto")
+    filled = spans.select("storeId", "m", "ounces", F.explode(F.sequence("since", "upto")).alias("at"))
+    ounces = F.when(F.col("at") == F.col("m"), F.col("ounces")).otherwise(0).cast("double")
+    fit = filled.withColumn("ounces", ounces).groupBy("storeId").agg(
+        F.count(F.lit(1)).cast("int").alias("historyMonths"),
+        F.regr_slope("ounces", F.col("at").cast("double")).alias("slope"),
+        F.regr_intercept("ounces", F.col("at").cast("double")).alias("intercept"),
         F.avg("ounces").alias("mean"),
     )
-    next_m = F.col("last_m") + 1
-    line = F.col("intercept") + F.col("slope") * next_m.cast("double")
-    forecast = F.when(F.col("historyMonths") >= 2, F.coalesce(line, F.col("mean"))).otherwise(F.col("mean"))
+    line = F.coalesce(F.col("intercept") + F.col("slope") * float(target), F.col("mean"))
     return fit.select(
         "storeId",
-        F.lpad(F.floor(next_m / 12).cast("string"), 4, "0").alias("year"),
-        F.format_string("%02d", (next_m % 12 + 1).cast("int")).alias("month"),
-        F.greatest(forecast, F.lit(0.0)).alias("forecastOunces"),
-        F.col("historyMonths").cast("int").alias("historyMonths"),
+        F.lit(f"{year:04d}").alias("year"),
+        F.lit(f"{month:02d}").alias("month"),
+        F.greatest(line, F.lit(0.0)).alias("forecastOunces"),
+        "historyMonths",
         F.coalesce(F.col("slope"), F.lit(0.0)).alias("trendPerMonth"),
     )

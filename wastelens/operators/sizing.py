@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DecimalType, MapType, StringType, StructType
@@ -43,13 +42,13 @@ def broadcast_if_small(
     """`df` marked for broadcast when it holds at most `max_rows` rows and `max_bytes`
     bytes of values, else unchanged.
 
-    The table is kept (memory, then disk) and measured first, rows and bytes in
+    The table is stored (a checkpoint) and measured first, rows and bytes in
     one pass, so the decision rests on its actual size (long text values
     count in full) and the measuring work is reused by the join. Beyond either
     limit the join stays a shuffle join, where adaptive execution splits
     skewed keys.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.checkpoint()
     size = kept.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(kept)).alias("bytes")).first()
     rows, nbytes = size["rows"], size["bytes"] or 0
     return F.broadcast(kept) if rows <= max_rows and nbytes <= max_bytes else kept

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,12 +92,11 @@ def convert_units(records: DataFrame) -> DataFrame:
 def category_share_of_waste(records: DataFrame) -> DataFrame:
     """Each food category's ounces and its share of all ounces discarded.
 
-    The per-category totals (one row per category) are kept in memory, then
-    disk; the grand total is a scalar subquery over them, so the records are
+    The per-category totals (one row per category) are stored first; the grand total is a scalar subquery over them, so the records are
     scanned once and every task receives the single value. The share is null
     when the grand total is zero or null.
     """
-    by_category = total_by_food_category(records).persist(StorageLevel.MEMORY_AND_DISK)
+    by_category = total_by_food_category(records).checkpoint()
     grand_total = by_category.agg(F.sum("totalQuantity")).scalar()
     share = F.col("totalQuantity").cast("double") / F.nullif(grand_total, F.lit(0))
     return by_category.select("foodCategory", "totalQuantity", share.alias("share"))

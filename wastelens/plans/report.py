@@ -19,7 +19,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +61,7 @@ def waste_summary(
 
 @dataclass
 class Report:
-    """The five lazily built tables of one report, by output name, and their summary."""
+    """The five tables of one report, by output name, and their summary."""
 
     tables: dict[str, DataFrame]
     summary: DataFrame
@@ -74,10 +73,14 @@ def build_report(
     month: int | None = None,
     breakdown_scope: str | None = None,
 ) -> Report:
-    """Build (without running) the five report tables for the period."""
+    """The five report tables for the period.
+
+    The totals are computed and stored at once, so writing and returning them reads no
+    records again; the two extracts are built when they are written.
+    """
     validate_period(year, month)
     rows = filter_period(records, year, month)
-    summary = dimension_totals(rows, (), _breakdown_pre_only(year, month, breakdown_scope))
+    summary = dimension_totals(rows, (), _breakdown_pre_only(year, month, breakdown_scope)).checkpoint()
 
     def totals(name: str) -> DataFrame:
         dim = TOTALS_TABLE_DIMENSION[name]
@@ -115,25 +118,18 @@ def write_report_csv(
 ) -> dict[str, str]:
     """Write each table as one headerless `<name>.csv` in `output_dir`.
 
-    Every target is checked before anything is written. The small summary is
-    kept in memory while the three totals files are written from it, so the
-    records are scanned once for the totals and once per extract. A single
-    file has a single writer; with `single_file_extracts=False` the two record
-    extracts, which grow with the data, are written instead as folders
-    `<name>.csv/` of part files, one per task.
+    Every target is checked before anything is written. With
+    `single_file_extracts=False` the two record extracts, which grow with the data, are
+    written as folders `<name>.csv/` of part files, which every file system can hold.
     """
     spark = report.summary.sparkSession
     targets = _targets(output_dir, ".csv")
     _refuse_existing(spark, targets, mode)
-    summary = report.summary.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name in REPORT_TABLES:
-            if not single_file_extracts and name in (PRE_CONSUMER_RECORDS, POST_CONSUMER_RECORDS):
-                write_csv_directory(report.tables[name], targets[name], mode=mode)
-            else:
-                write_single_csv(report.tables[name], targets[name], mode=mode)
-    finally:
-        summary.unpersist()
+    for name in REPORT_TABLES:
+        if not single_file_extracts and name in (PRE_CONSUMER_RECORDS, POST_CONSUMER_RECORDS):
+            write_csv_directory(report.tables[name], targets[name], mode=mode)
+        else:
+            write_single_csv(report.tables[name], targets[name], mode=mode)
     return targets
 
 
@@ -146,12 +142,8 @@ def write_report_parquet(report: Report, output_dir: str, mode: str = "errorifex
     spark = report.summary.sparkSession
     targets = _targets(output_dir, "")
     _refuse_existing(spark, targets, mode)
-    summary = report.summary.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name in REPORT_TABLES:
-            report.tables[name].write.mode(mode).parquet(targets[name])
-    finally:
-        summary.unpersist()
+    for name in REPORT_TABLES:
+        report.tables[name].write.mode(mode).parquet(targets[name])
     return targets
 
 
