@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # Words kept between blocks. Further words are encoded again in each block that holds them.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 # Latin letters that no normalisation composes or splits, then ASCII punctuation
 # other than the apostrophe, which starts contractions.
