@@ -46,7 +46,7 @@ class SeverityModel:
         return edges[:, :-1] - edges[:, 1:]
 
 
-def fit(texts: list[list[str]], grades: np.ndarray) -> SeverityModel:
+def fit(texts: pa.ListArray, grades: np.ndarray) -> SeverityModel:
     """Fit on the distinct words of texts with grades 0, 1, ...; unused words get no weight.
 
     Without texts, or with one grade only, nothing is learnt: every text gets grade 0.
@@ -54,8 +54,8 @@ def fit(texts: list[list[str]], grades: np.ndarray) -> SeverityModel:
     top = int(max(grades, default=0))
     if not len(texts) or len(set(grades.tolist())) < 2:
         return SeverityModel(np.empty(0, object), np.empty(0), np.array([30.0]))
-    flat = pa.array([word for text in texts for word in text], pa.string()).dictionary_encode()
-    column, row = flat.indices.to_numpy(), np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    flat = texts.flatten().dictionary_encode()
+    column, row = flat.indices.to_numpy(), np.repeat(np.arange(len(texts)), pc.list_value_length(texts).to_numpy())
     texts_with = np.bincount(column, minlength=len(flat.dictionary))
     common = texts_with >= MIN_TEXTS
     row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
@@ -110,7 +110,7 @@ def train(
 
     rows = texts.select("text", "grade").mapInArrow(distinct_words, "words array<string>, grade int").toArrow()
     grades = rows["grade"].to_numpy().astype(np.int64)
-    return fit(rows["words"].to_pylist()[: 2 * max_rows], grades[: 2 * max_rows])
+    return fit(pa.concat_arrays(rows["words"].chunks) if len(rows) else pa.array([], pa.list_(pa.string())), grades)
 
 
 def predict(
