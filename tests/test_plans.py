@@ -84,14 +84,14 @@ def _distinct_scans(df) -> dict[str, int]:
     return counts
 
 
-def test_share_reuses_the_category_totals(spark, tables):
-    assert _distinct_scans(jobs.category_share_of_waste(spark, tables)) == {"waste_records.parquet": 1}
+@pytest.mark.parametrize("name", ["category_share_of_waste", "reports_for_requests"])
+def test_results_read_stored_totals_and_no_records_again(spark, tables, name):
+    assert "waste_records.parquet" not in _distinct_scans(getattr(jobs, name)(spark, tables))
 
 
 @pytest.mark.parametrize(
     "name,table",
     [
-        ("reports_for_requests", "waste_records.parquet"),
         ("waste_forecast_by_store", "waste_records.parquet"),
         ("store_month_gap_fill", "waste_records.parquet"),
         ("unusual_waste_days", "waste_records.parquet"),
