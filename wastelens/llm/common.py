@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,10 +16,26 @@ from pyspark.sql.types import StructField, StructType
 BLOCK_BYTES = 4 * 1024 * 1024
 
 
+def return_free_memory() -> None:
+    """Hand memory that this process no longer uses back to the system.
+
+    Spark keeps Python processes for later tasks. Without this, each idle one would
+    go on holding as much as its largest block ever took.
+    """
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has it; others return memory by themselves.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup Arrow batches into blocks of about `max_bytes` of text."""
+    """Regroup Arrow batches into blocks of about `max_bytes` of text.
+
+    After the last block, free memory goes back to the system.
+    """
     held, size = [], 0
     for batch in batches:
         start = 0
@@ -33,6 +50,7 @@ def text_blocks(
             held.append(batch.slice(start))
     if held:
         yield pa.concat_batches(held)
+    return_free_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
