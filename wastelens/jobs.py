@@ -1,7 +1,7 @@
 """Runnable jobs: each reads the tables of a data folder and returns its result.
 
 Every function takes `(spark, tables_dir)`, where `tables_dir` holds the
-Parquet tables `waste_records`, `waste_feed` and `report_requests`, and
+Parquet tables `waste_records`, `waste_feed`, `report_requests` and `meals_served`, and
 returns a DataFrame over the whole tables. Parameters that a caller would
 normally choose (a year, a month, a top-k) take the defaults documented on
 each job. Jobs that write files put them in a fresh folder under the shared
@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wastelens.operators import approx, filters, forecast, quality, ranking, stores, timeline, totals
+from wastelens.operators import approx, filters, forecast, meals, quality, ranking, spellings, stores, timeline, totals
 from wastelens.operators.generate import generate_records as _generate
 from wastelens.plans import feed as feed_plans
 from wastelens.plans import report as report_plans
@@ -320,6 +320,24 @@ def report_tables_parquet(spark: SparkSession, tables_dir: str, year: int | None
     return report_plans.read_report_totals(spark, targets)
 
 
+# --- labels and meals ---------------------------------------------------------------
+
+
+def repair_label_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record with its labels in one standard spelling."""
+    return spellings.repair_label_spellings(_records(spark, tables_dir))
+
+
+def store_waste_per_meal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's monthly ounces of waste in relation to the meals it served."""
+    return meals.store_waste_per_meal(_records(spark, tables_dir), read_table(spark, tables_dir, "meals_served"))
+
+
+def waste_reduction_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ounces per store and food category beyond the median store's for as many meals."""
+    return meals.waste_reduction_potential(_records(spark, tables_dir), read_table(spark, tables_dir, "meals_served"))
+
+
 # --- report requests ----------------------------------------------------------------
 
 
@@ -328,6 +346,13 @@ def report_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     return request_plans.report_request_validation(read_table(spark, tables_dir, "report_requests"))
 
 
+def outdated_report_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose answer has changed because records of their period arrived later."""
+    return request_plans.outdated_report_answers(
+        read_table(spark, tables_dir, "report_requests"), _feed(spark, tables_dir)
+    )
+
+
 def reports_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report totals of every valid request, in one job."""
     return request_plans.reports_for_requests(
