@@ -31,6 +31,8 @@ SLACK = 3
 GAP = WINDOW + SLACK
 # Text bytes of benchmark items that are searched for at once.
 ITEM_BYTES = 4 * 1024 * 1024
+# Places of rarest words that are followed up at once.
+PLACES = 1 << 18
 
 
 def write_index(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -102,18 +104,24 @@ def _find(words, counts, keys, size, phrases, vocabulary, slack) -> tuple[np.nda
     first = np.cumsum(counts) - counts
     rarest = numbers[np.arange(len(whole)), order[:, 0]]
     many = counts[rarest]
-    phrase = np.repeat(np.arange(len(whole)), many)
-    entry = np.arange(many.sum()) + np.repeat(first[rarest] - (np.cumsum(many) - many), many)
-    start = keys[entry] % size - order[phrase, 0]
-    for step in range(1, phrases.shape[1]):
-        at = order[phrase, step]
-        word = numbers[phrase, at]
-        wanted = word * size + start + at
-        found = np.searchsorted(keys, wanted - slack)
-        near = keys[np.minimum(found, len(keys) - 1)]
-        stay = (word < 0) | (found < len(keys)) & (np.abs(near - wanted) <= slack)
-        phrase, start = phrase[stay], start[stay]
-    return whole[phrase], start
+    found_phrases, found_starts = [], []
+    # Phrases of frequent words alone have many places each, so phrases take turns.
+    for part in np.split(np.arange(len(whole)), np.flatnonzero(np.diff(np.cumsum(many) // PLACES)) + 1):
+        each = many[part]
+        phrase = np.repeat(part, each)
+        entry = np.arange(each.sum()) + np.repeat(first[rarest[part]] - (np.cumsum(each) - each), each)
+        start = keys[entry] % size - order[phrase, 0]
+        for step in range(1, phrases.shape[1]):
+            at = order[phrase, step]
+            word = numbers[phrase, at]
+            wanted = word * size + start + at
+            found = np.searchsorted(keys, wanted - slack)
+            near = keys[np.minimum(found, len(keys) - 1)]
+            stay = (word < 0) | (found < len(keys)) & (np.abs(near - wanted) <= slack)
+            phrase, start = phrase[stay], start[stay]
+        found_phrases.append(whole[phrase])
+        found_starts.append(start)
+    return np.concatenate(found_phrases), np.concatenate(found_starts)
 
 
 def _by_document(phrase, start, doc_starts, slack) -> dict[int, tuple[np.ndarray, np.ndarray]]:
