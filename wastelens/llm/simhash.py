@@ -88,8 +88,8 @@ def _near(values: np.ndarray, pivots: np.ndarray, a, b, distance: int) -> np.nda
     near = np.ones(np.broadcast(a, b).shape, bool)
     near &= np.abs(pivots[a] - pivots[b]).max(axis=-1) <= distance
     found = np.flatnonzero(near)
-    pick = lambda x: x if np.ndim(x) == 0 else x[found]
-    near[found] = np.bitwise_count(values[pick(a)] ^ values[pick(b)]) <= distance
+    a, b = (x if np.ndim(x) == 0 else x[found] for x in (a, b))
+    near[found] = np.bitwise_count(values[a] ^ values[b]) <= distance
     return near
 
 
