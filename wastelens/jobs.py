@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wastelens.operators import approx, filters, forecast, meals, quality, ranking, spellings, stores, timeline, totals
 from wastelens.operators.generate import generate_records as _generate
@@ -396,64 +395,6 @@ def resent_file_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_plans.resent_file_detection(_feed(spark, tables_dir))
 
 
-def _utc_micros(instant: str) -> int:
-    from datetime import datetime, timezone
-
-    dt = datetime.fromisoformat(instant).replace(tzinfo=timezone.utc)
-    return int(dt.timestamp()) * 1_000_000
-
-
-def _first_arrival(feed: DataFrame) -> DataFrame:
-    return feed.groupBy("file_name").agg(F.min("received_at").alias("first_received_at"))
-
-
-def _arrival_batches(feed: DataFrame, cuts: list[str]) -> list[DataFrame]:
-    """The feed split into batches of whole files by first arrival, at the given UTC instants."""
-    arrivals = _first_arrival(feed)
-    with_arrival = feed.join(arrivals, "file_name")
-    bounds = [None, *[_utc_micros(c) for c in cuts], None]
-    arrived = F.unix_micros(F.col("first_received_at"))
-    out = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (arrived >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (arrived < F.lit(hi))
-        out.append(with_arrival.filter(cond).drop("first_received_at"))
-    return out
-
-
-def ingest_feed_to_partitioned_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the whole feed into a partitioned record store in arrival batches, with reloads.
-
-    The feed is replayed as three batches of whole files by first arrival;
-    the second arrives cut short at first, then whole together with the third, which is
-    new, and the third once more. Rows must be replaced rather than added. Returns the
-    store read back.
-    """
-    feed = _feed(spark, tables_dir)
-    store_dir = new_output_dir(spark, "record-store")
-    first, second, third = _arrival_batches(feed, ["2021-01-01 00:00:00", "2022-01-01 00:00:00"])
-    for batch in (first, second.where("line_no > 1"), second.unionByName(third), third):
-        feed_plans.merge_into_record_store(spark, batch, store_dir)
-    return feed_plans.read_record_store(spark, store_dir)
-
-
-def incremental_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep every month's report totals up to date as feed batches arrive, one merge per batch.
-
-    The feed is replayed as three batches of whole files by first arrival and
-    the middle batch is merged a second time, which must add nothing.
-    """
-    feed = _feed(spark, tables_dir)
-    state_dir = new_output_dir(spark, "monthly-totals")
-    first, second, third = _arrival_batches(feed, ["2021-01-01 00:00:00", "2022-01-01 00:00:00"])
-    for batch in (first, second, third, second):
-        feed_plans.merge_monthly_totals(spark, batch, state_dir)
-    return feed_plans.read_monthly_totals(spark, state_dir)
-
-
 # --- the report job over typed records ----------------------------------------------
 
 
