@@ -12,6 +12,7 @@ are averaged by how often each task met a feature.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -180,7 +181,9 @@ def train(docs: DataFrame, rounds: int = ROUNDS, text_column: str = "text") -> L
             lambda row: (np.frombuffer(row.sums, np.float32).reshape(BUCKETS, CLASSES), np.frombuffer(row.met, np.int64))
         )
         nothing = (np.zeros_like(weights), np.zeros(BUCKETS, np.int64))
-        sums, met = parts.treeAggregate(nothing, add, add)
+        # Each level adds up four partial sums or so, until a handful is left for the driver.
+        levels = max(2, math.ceil(math.log(max(1, parts.getNumPartitions()), 4)))
+        sums, met = parts.treeAggregate(nothing, add, add, levels)
         weights = (sums / np.maximum(met, 1)[:, None]).astype(np.float32)
     return LanguageModel(vocabulary, weights, counts)
 
