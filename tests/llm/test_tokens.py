@@ -100,3 +100,11 @@ def test_a_seed_is_followed_by_its_best_match():
     pieces = packing.pack_shard(np.concatenate(documents_ids), sizes, window=32)
     order = list(dict.fromkeys(piece[0] for piece in pieces))
     assert order[:2] == [0, 3]
+
+
+def test_a_match_counts_all_shared_tokens():
+    # All shared tokens are equally rare; the last document has twice as many of them as the second.
+    documents_ids = [np.arange(120), np.arange(40), np.arange(200, 280), np.arange(40, 120)]
+    sizes = np.array([len(x) for x in documents_ids])
+    pieces = packing.pack_shard(np.concatenate(documents_ids), sizes, window=256)
+    assert [piece[0] for piece in pieces][:2] == [0, 3]

@@ -17,8 +17,6 @@ from wastelens.llm.common import id_and_text, output_schema, text_blocks
 from wastelens.llm.tokens import share, tokenizer_definition, word_encoder
 
 WINDOW = 4096
-# Rarest shared tokens of a seed that look up its neighbours.
-QUERY_TOKENS = 32
 K1, B = 1.2, 0.75
 
 
@@ -37,20 +35,25 @@ class Bm25Index:
         idf = np.log1p((self.documents - frequency + 0.5) / (frequency + 0.5))
         norm = K1 * (1 - B + B * sizes / sizes.mean())
         self.weights = np.repeat(idf, frequency) * counts * (K1 + 1) / (counts + norm[self.docs])
-        # Each document's tokens that others have too, rarest first.
+        # Each document's tokens that others have too.
         shared = np.flatnonzero(np.repeat(frequency > 1, frequency))
-        entry = np.repeat(np.arange(len(self.tokens)), frequency)[shared]
-        order = np.lexsort((frequency[entry], self.docs[shared]))
-        self.queries = entry[order]
-        self.query_starts = np.searchsorted(self.docs[shared][order], np.arange(self.documents + 1))
+        order = shared[np.argsort(self.docs[shared], kind="stable")]
+        self.queries = np.repeat(np.arange(len(self.tokens)), frequency)[order]
+        self.query_starts = np.searchsorted(self.docs[order], np.arange(self.documents + 1))
+
+    def keep(self, wanted: np.ndarray) -> None:
+        """Forget the entries of all other documents. These can still be seeds."""
+        kept = wanted[self.docs]
+        places = np.concatenate([[0], np.cumsum(kept)])
+        self.starts, self.ends = places[self.starts], places[self.ends]
+        self.docs, self.weights = self.docs[kept], self.weights[kept]
 
     def scores(self, doc: int) -> np.ndarray:
-        """BM25 score of every document of the shard for the seed `doc`."""
-        start, end = self.query_starts[doc], self.query_starts[doc + 1]
-        query = self.queries[start : min(end, start + QUERY_TOKENS)]
+        """BM25 score of every document of the shard for the seed `doc`, by all tokens they share."""
+        query = self.queries[self.query_starts[doc] : self.query_starts[doc + 1]]
         if not len(query):
             return np.zeros(self.documents)
-        found = [slice(a, b) for a, b in zip(self.starts[query], self.ends[query], strict=True)]
+        found = [slice(a, b) for a, b in zip(self.starts[query].tolist(), self.ends[query].tolist(), strict=True)]
         return np.bincount(
             np.concatenate([self.docs[x] for x in found]),
             np.concatenate([self.weights[x] for x in found]),
@@ -70,6 +73,7 @@ def pack_shard(ids: np.ndarray, sizes: np.ndarray, window: int = WINDOW) -> list
     left = int(sizes.sum())
     limit = window if left >= window else 1 << left.bit_length() - 1
     queue: list[int] = []
+    indexed = len(sizes)
     while left:
         if not queue:
             while not unused[next_seed]:
@@ -90,6 +94,9 @@ def pack_shard(ids: np.ndarray, sizes: np.ndarray, window: int = WINDOW) -> list
         if seeds and offset:
             # The document opened this window: its best matches follow, as many as may fit.
             ranked = np.flatnonzero(unused)
+            if len(ranked) < 0.8 * indexed:
+                index.keep(unused)
+                indexed = len(ranked)
             ranked = ranked[np.argsort(-index.scores(doc)[ranked], kind="stable")]
             needed = int(np.searchsorted(np.cumsum(sizes[ranked]), limit - offset)) + 1
             queue = ranked[:needed].tolist()
