@@ -108,3 +108,13 @@ def test_a_match_counts_all_shared_tokens():
     sizes = np.array([len(x) for x in documents_ids])
     pieces = packing.pack_shard(np.concatenate(documents_ids), sizes, window=256)
     assert [piece[0] for piece in pieces][:2] == [0, 3]
+
+
+def test_related_documents_far_apart_share_a_sequence(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 1 << 17)
+    related = "volcano lava crater eruption ash magma"
+    between = [f"{word} and then more of it " * 4000 for word in ("tea", "milk", "bread", "salt", "rice") * 10]
+    docs = documents(spark, [related, *between, related + " again"]).coalesce(1)
+    pieces = packing.pack_documents(docs).collect()
+    first, last = ({x.sequence_id for x in pieces if x.doc_id == doc} for doc in (0, len(between) + 1))
+    assert first & last

@@ -1,23 +1,65 @@
 """Packing documents into training sequences next to documents that share their words.
 
-Each task holds a shard of its documents with a BM25 inverted index over their
-tokens. A seed document fetches the unused documents that match it best, and
-these fill its window one after the other. What doesn't fit goes on in the next
-window, as its seed. No text is moved between machines.
+Documents are first ordered by the terms that tell most about them, by counts in the
+whole corpus, so that related ones meet in a shard wherever they stood in the input.
+Each shard has a BM25 inverted index over its tokens. A seed document fetches the
+unused documents that match it best, and these fill its window one after the other.
+What doesn't fit goes on in the next window, as its seed.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wastelens.llm.common import id_and_text, output_schema, text_blocks
 from wastelens.llm.tokens import share, tokenizer_definition, word_encoder
 
 WINDOW = 4096
 K1, B = 1.2, 0.75
+# Most token ids that are searched for matches together; a longer document makes a shard of its own.
+SHARD_TOKENS = 1 << 22
+# Terms that give a document its place in the order.
+TERMS = 4
+
+
+def _entries(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token, document and count for each token of each document, in this order."""
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    pairs, counts = np.unique(ids.astype(np.int64) * len(sizes) + doc, return_counts=True)
+    return pairs // len(sizes), pairs % len(sizes), counts
+
+
+def _weights(counts: np.ndarray, frequency: np.ndarray, documents: int, lengths: np.ndarray) -> np.ndarray:
+    """BM25 weights of tokens that `frequency` of the documents have; `lengths` are relative to the mean."""
+    idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
+    return idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths))
+
+
+def leading_terms(ids: np.ndarray, sizes: np.ndarray, frequency: np.ndarray, documents: int, mean: float) -> np.ndarray:
+    """For each document its TERMS tokens of most weight that others have too, the commonest first.
+
+    `frequency` has the number of documents with each token, of `documents` in the whole
+    corpus, whose mean size is `mean`. Missing terms are 0, others the token plus 1.
+    """
+    tokens, doc, counts = _entries(ids, sizes)
+    shared = frequency[tokens] > 1
+    tokens, doc, counts = tokens[shared], doc[shared], counts[shared]
+    weights = _weights(counts, frequency[tokens], documents, sizes[doc] / mean)
+    terms = np.zeros((len(sizes), TERMS), np.int64)
+    if len(doc):
+        # By document, then from the greatest weight down.
+        order = np.argsort(doc - weights / (weights.max() + 1), kind="stable")
+        rank = np.arange(len(doc)) - np.searchsorted(doc[order], doc[order])
+        first = order[rank < TERMS]
+        first = first[np.lexsort((tokens[first], -frequency[tokens[first]], doc[first]))]
+        terms[doc[first], np.arange(len(first)) - np.searchsorted(doc[first], doc[first])] = tokens[first] + 1
+    return terms
 
 
 class Bm25Index:
@@ -25,16 +67,12 @@ class Bm25Index:
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray):
         self.documents = len(sizes)
-        doc = np.repeat(np.arange(self.documents), sizes)
-        # One entry per (token, document), in this order, with its count.
-        pairs, counts = np.unique(ids.astype(np.int64) * self.documents + doc, return_counts=True)
-        tokens, self.docs = pairs // self.documents, pairs % self.documents
+        tokens, self.docs, counts = _entries(ids, sizes)
         self.tokens, self.starts = np.unique(tokens, return_index=True)
-        self.ends = np.append(self.starts[1:], len(pairs))
+        self.ends = np.append(self.starts[1:], len(tokens))
         frequency = self.ends - self.starts
-        idf = np.log1p((self.documents - frequency + 0.5) / (frequency + 0.5))
-        norm = K1 * (1 - B + B * sizes / sizes.mean())
-        self.weights = np.repeat(idf, frequency) * counts * (K1 + 1) / (counts + norm[self.docs])
+        lengths = sizes[self.docs] / sizes.mean()
+        self.weights = _weights(counts, np.repeat(frequency, frequency), self.documents, lengths)
         # Each document's tokens that others have too.
         shared = np.flatnonzero(np.repeat(frequency > 1, frequency))
         order = shared[np.argsort(self.docs[shared], kind="stable")]
@@ -118,12 +156,41 @@ def pack_documents(
     numbers. `end_id` follows each document, so a null or empty text is one id.
     Rows with null or repeated ids are packed like any other.
     """
-    definition = share(docs.sparkSession, tokenizer_definition(tokenizer))
+    definition = tokenizer_definition(tokenizer)
+    small = max(end_id, Tokenizer.from_str(definition).get_vocab_size()) < 1 << 16
+    kind = np.dtype("<u2" if small else "<u4")
+    definition = share(docs.sparkSession, definition)
 
-    def pack(batches):
-        sequences = TaskContext.get().partitionId() << 40
+    def encode(batches):
+        row = TaskContext.get().partitionId() << 40
         for block in text_blocks(batches):
             ids, sizes = word_encoder(definition.value).encode(block.column("text"), end_id)
+            parts = [x.tobytes() for x in np.split(ids.astype(kind), np.cumsum(sizes)[:-1])]
+            columns = [row + np.arange(len(sizes)), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays([block.column("id"), *map(pa.array, columns)], ["id", "row", "ids"])
+            row += len(sizes)
+
+    def shards(batches):
+        for block in text_blocks(batches, "ids", SHARD_TOKENS * kind.itemsize):
+            ids = np.frombuffer(b"".join(block.column("ids").to_pylist()), kind)
+            yield block, ids, pc.binary_length(block.column("ids")).to_numpy().astype(np.int64) // kind.itemsize
+
+    def count(batches):
+        for _, ids, sizes in shards(batches):
+            found, uses = np.bincount(_entries(ids, sizes)[0]), np.bincount(ids)
+            met = np.flatnonzero(uses)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (met, found[met], uses[met])], ["token", "docs", "uses"])
+
+    def order(batches):
+        frequency, documents, mean = counts.value
+        for block, ids, sizes in shards(batches):
+            terms = leading_terms(ids, sizes, frequency, documents, mean)
+            names = [f"term{n}" for n in range(TERMS)]
+            yield pa.RecordBatch.from_arrays([*block.columns, *map(pa.array, terms.T)], [*block.schema.names, *names])
+
+    def pack(batches):
+        sequences = TaskContext.get().partitionId() << 40
+        for block, ids, sizes in shards(batches):
             pieces = np.array(pack_shard(ids, sizes, window))
             doc, start, length, sequence, offset = pieces.T
             first = (np.cumsum(sizes) - sizes)[doc] + start
@@ -135,9 +202,24 @@ def pack_documents(
             )
             sequences += int(sequence[-1]) + 1
 
+    rows = id_and_text(docs, id_column, text_column)
+    rows = rows.mapInArrow(encode, output_schema(rows, "id", "row long, ids binary")).checkpoint()
+    met = rows.mapInArrow(count, "token long, docs long, uses long").groupBy("token")
+    met = met.agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses")).toPandas()
+    frequency = np.zeros(met["token"].max() + 1 if len(met) else end_id + 1, np.int64)
+    frequency[met["token"]] = met["docs"]
+    # Every document has an end.
+    documents, total = int(frequency[end_id]), int(met["uses"].sum())
+    counts = share(docs.sparkSession, (frequency, documents, total / max(documents, 1)))
+    terms = [f"term{n} long" for n in range(TERMS)]
+    rows = rows.mapInArrow(order, output_schema(rows, "id", ", ".join(["row long, ids binary", *terms])))
+    # The row's number comes last, so that documents with the same terms can part.
+    key = [*(f"term{n}" for n in range(TERMS)), "row"]
+    # Ranges come from a sample. Of half a shard on average, few are over its limit.
+    rows = rows.repartitionByRange(1 + 2 * total // SHARD_TOKENS, *key).sortWithinPartitions(*key)
     schema = output_schema(
         docs,
         id_column,
         "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long",
     )
-    return id_and_text(docs, id_column, text_column).mapInArrow(pack, schema)
+    return rows.select("id", "ids").mapInArrow(pack, schema)
