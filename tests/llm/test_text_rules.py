@@ -109,6 +109,20 @@ def test_frames_go_and_prose_stays(spark):
     assert found[1].cleaned == f"{prose}\n"
 
 
+def test_only_short_lines_are_notices(spark):
+    paragraphs = [
+        "Copyright law protects the authors of books, songs and films, and it also says for how long after their "
+        "death nobody else may print, play or show what they made.",
+        "Закон об авторском праве copyright",
+        "版权 copyright 法",
+    ]
+    notices = ["© 2020 Example Ltd.", " » Read more", "— Copyright 2021 by the authors", "* Back to top"]
+    docs = documents(spark, [paragraphs[0], "\n".join(paragraphs + notices)])
+    found = quality_rules.clean_lines(docs).orderBy("doc.doc_id").collect()
+    assert found[0].kept
+    assert [row.cleaned for row in found] == [paragraphs[0], "\n".join(paragraphs)]
+
+
 def test_quality_rules_use_no_python_on_executors(spark):
     plan = quality_rules.clean_lines(documents(spark, texts(2)))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan

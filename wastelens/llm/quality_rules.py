@@ -20,9 +20,10 @@ MAX_REPEATED_PERCENT = 30
 # A document stays if at least this share of its words is on lines that pass.
 MIN_KEPT_PERCENT = 50
 
-# Notices that stand on lines of their own, in lower case.
+# Notices that stand on lines of their own, in lower case. Only signs and white space may
+# stand before them, no letters of any script.
 BOILERPLATE = (
-    r"^\W*(all rights reserved|copyright\b|©|terms of (use|service)|privacy policy|cookie policy"
+    r"^[^\p{L}\p{M}\p{N}]*(all rights reserved|copyright\b|©|terms of (use|service)|privacy policy|cookie policy"
     r"|we use cookies|this (web)?site uses cookies|accept (all )?cookies|subscribe to our newsletter"
     r"|sign up for our newsletter|share this (page|article)|follow us on|click here to|skip to (main )?content"
     r"|please enable javascript|javascript is disabled|page \d+ of \d+|read more|back to top)"
@@ -40,7 +41,9 @@ def _line_passes(line: Column) -> Column:
     # Bars such as "Home | About | Contact", and symbols strewn between words.
     navigation = F.regexp_count(line, F.lit(SYMBOLS)) * 3 >= words
     punctuation = F.regexp_count(line, F.lit("[!?]{2,}")) * 3 >= words
-    return (words == 0) | ~(navigation | punctuation | F.lower(line).rlike(BOILERPLATE))
+    # A line with words enough for a document is a paragraph, however it begins.
+    notice = (words < MIN_WORDS) & F.lower(line).rlike(BOILERPLATE)
+    return (words == 0) | ~(navigation | punctuation | notice)
 
 
 def _paired(hashes: str, step: int) -> Column:
