@@ -76,6 +76,20 @@ def test_long_runs_take_linear_time():
         find_disguised(run, find_plain(run))
 
 
+# Made-up identifiers, with no other word that hints at a disguise.
+@pytest.mark.parametrize(
+    "text, want",
+    [
+        ("5 5 5 zero 1 0 zero 9 9 9 9", (0, 27, "phone")),
+        ("jane { at } example.com", (0, 23, "email")),
+        ("jane [ @ ] example.com", (0, 22, "email")),
+        ("jane@example ( . ) com", (0, 22, "email")),
+    ],
+)
+def test_rare_disguises_are_found_without_other_hints(text, want):
+    assert find_disguised(text, find_plain(text)) == [want]
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = odd_documents(spark)
     found = personal_data.find_personal_data(docs)

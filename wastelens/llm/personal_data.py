@@ -40,6 +40,8 @@ DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 _DIGIT = f"(?:{'|'.join(DIGIT_WORDS)}|oh)"
 # Three or more digits in a row of which one is spelled, perhaps after "plus".
 _SPELLED = re.compile(rf"(?i)(?:\bplus[ -]+)?\b(?:{_DIGIT}|[0-9])(?:[ -]+(?:{_DIGIT}|[0-9])){{2,}}\b")
+# The second and third digit of such a row, which are quicker to look for.
+_DIGITS_INSIDE = re.compile(rf"(?i)[ -](?:{_DIGIT}|[0-9])[ -]+(?:{_DIGIT}|[0-9])")
 _SPELLED_PART = re.compile(rf"(?i)plus|{_DIGIT}|[0-9]|[ -]+")
 _OPEN, _CLOSE = r"[\[({<]\s*", r"\s*[\])}>]"
 _AT = rf"(?:\s*{_OPEN}(?:at|@){_CLOSE}\s*|\s+at\s+|\s+@\s*|@\s+)"
@@ -52,7 +54,8 @@ _DISGUISED_ADDRESS = re.compile(
     rf"|\s*{_OPEN}(?:at|@){_CLOSE}\s*[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
 )
 _SIGNS = re.compile(rf"(?i)(?P<at>{_AT})|(?P<dot>{_DOT})")
-_MARKS = ("dot", "at]", "at)", "at}", "at>", "@]", "@)", "@}", "@>", "at ]", "at )", "[.]", "(.)", "{.}")
+# What every text with a disguised sign has: a bare "dot", or a sign in brackets.
+_MARKS = re.compile(rf"(?i)dot|{_OPEN}(?:at|@|\.){_CLOSE}")
 
 
 def _digits(text: str) -> str:
@@ -150,9 +153,8 @@ def find_disguised(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[i
     """Identifiers that only the normalised text shows, by their place in the source."""
     lookalike = not text.isascii() and (ascii_text := text.translate(_TO_ASCII)) != text
     current = ascii_text if lookalike else text
-    lower = current.lower()
-    spelled = _spelled_digits(current) if any(lower.count(word) for word in DIGIT_WORDS[2:]) else []
-    signs = any(mark in lower for mark in _MARKS)
+    spelled = _spelled_digits(current) if _DIGITS_INSIDE.search(current) else []
+    signs = _MARKS.search(current)
     if not (lookalike or spelled or signs):
         return []
     tape = Tape(current)
