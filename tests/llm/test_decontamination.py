@@ -51,6 +51,20 @@ def test_matches_are_those_of_brute_force(spark, scratch, monkeypatch):
     assert sum(n_hit > 0 for _, _, n_hit, _ in want) > 40
 
 
+def test_large_segments_with_many_words(spark, scratch):
+    draw = random.Random(5)
+    # Made-up words: so many in one segment that word number times segment size needs over 32 bits.
+    made = [" ".join(f"w{draw.randrange(80_000)}" for _ in range(1_000)) for _ in range(400)]
+    passages = [" ".join(text.split()[100:140]) for text in made[::10]]
+    docs = documents(spark, [f"{text} {passages[n % 40]}" for n, text in enumerate(made)]).coalesce(1)
+    found = {r.doc_id: r for r in search(spark, scratch, docs, list(enumerate(passages))).collect()}
+    assert spark.read.parquet(f"{scratch}/index").selectExpr("max(size(words)) > 50000").first()[0]
+    for number in range(400):
+        items = {str(number % 40)} | ({str(number // 10)} if number % 10 == 0 else set())
+        assert found[number]["items"] == sorted(items)
+        assert found[number].n_hit == 40 * (1 + (number % 10 == 0))
+
+
 def test_near_matches_allow_small_changes(spark, scratch):
     item = "the quick brown fox jumps over the lazy dog near a quiet river bank today"
     changed = item.replace("fox jumps", "fox often jumps")

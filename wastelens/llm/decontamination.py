@@ -94,7 +94,8 @@ def _find(words, counts, keys, size, phrases, vocabulary, slack) -> tuple[np.nda
 
     keys: word * size + place of all words of the segment, ascending.
     """
-    here = pc.fill_null(pc.index_in(vocabulary, value_set=words), -1).to_numpy()
+    # Arrow's word numbers have 32 bits, too few for the keys computed from them.
+    here = pc.fill_null(pc.index_in(vocabulary, value_set=words), -1).to_numpy().astype(np.int64)
     numbers = np.where(phrases >= 0, here[phrases], -1)
     whole = np.flatnonzero(((numbers >= 0) | (phrases < 0)).all(axis=1))
     numbers = numbers[whole]
