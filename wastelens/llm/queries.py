@@ -1,8 +1,9 @@
 """The corpus jobs over the tables of a data folder.
 
 Each takes the session and the folder that holds `documents` (doc_id, text, ...) and,
-where needed, `benchmark` (item_id, text) and `labels` (doc_id, quality, toxic), and
-returns one row per document, or per piece of a document where it says so.
+where needed, `benchmark` (item_id, text), `labels` (doc_id, quality, toxic) and
+`embeddings` (vec_id, embedding, label), and returns one row per document or vector, or per
+piece of a document where it says so.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wastelens.llm import (
+    content_sort,
     decontamination,
     language_model,
     line_dedup,
@@ -21,7 +23,9 @@ from wastelens.llm import (
     simhash,
     token_files,
     toxicity,
+    vector_codes,
 )
+from wastelens.operators.sizing import broadcast_if_small
 from wastelens.session import new_output_dir
 from wastelens.sources.tables import read_table
 
@@ -135,3 +139,20 @@ def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
         base.alias("base_score"),
         "score",
     )
+
+
+def find_exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The document that stays for each one, where texts are equal but for their white space."""
+    return content_sort.find_copies(read_table(spark, sf_dir, "documents"))
+
+
+def code_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's code of four codebook entries, its error, and the error of all vectors of its label."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    coder = vector_codes.VectorCoder.train(vectors)
+    coded = coder.encode(vectors, carry=("label",)).checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    components = ",".join(map(str, coder.codebooks.ravel().tolist()))
+    return coded.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", "code", "error", "label_error", _sha256(F.lit(components)).alias("codebooks_sha256")
+    )
