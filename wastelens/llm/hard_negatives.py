@@ -81,7 +81,8 @@ def _blocks(rows: DataFrame, fields: Fields, scale: float, size: int, tasks: int
     """The rows in blocks of up to `size`, in the order of their ids: ids, labels, components and their sums."""
     # The first row of those that share an id.
     rows = rows.repartition(tasks, "id").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row"))
-    rows = rows.select("id", "row.label", "row.vector").sortWithinPartitions("id")
+    # Few partitions with whole blocks, however many the shuffle made: each meets each of the other side.
+    rows = rows.select("id", "row.label", "row.vector").coalesce(tasks).sortWithinPartitions("id")
     schema = StructType.fromDDL("ids array<long>, labels array<string>, components binary, sums array<long>")
     columns = to_arrow_schema(schema)
 
