@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.test_feed import FILES, feed_rows
+from wastelens.plans.record_store import read_record_store
 from wastelens.schema import FEED_SCHEMA
 from wastelens.sources.feed import parse_feed_lines
 from wastelens.streaming import feed_streams
@@ -35,7 +36,7 @@ def test_ingest_lands_every_line_once_across_restarts(spark, scratch):
     _replay(spark, scratch, lambda g: feed_streams.start_feed_ingest(spark, g, store, ckpt, max_files_per_trigger=1), _chunks())
     # A restart with nothing new lands nothing.
     feed_streams.start_feed_ingest(spark, os.path.join(scratch, "landing", "*"), store, ckpt).awaitTermination()
-    got = feed_streams.read_record_store(spark, store)
+    got = read_record_store(spark, store)
     want = parse_feed_lines(spark.createDataFrame(feed_rows(), FEED_SCHEMA), with_period=True)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.select(*got.columns).collect())
 
@@ -88,7 +89,7 @@ def test_file_set_is_the_fixture(spark):
 def test_store_of_a_stream_that_landed_nothing_reads_empty(spark, scratch):
     from wastelens.schema import STORE_SCHEMA
 
-    back = feed_streams.read_record_store(spark, os.path.join(scratch, "never-written"))
+    back = read_record_store(spark, os.path.join(scratch, "never-written"))
     assert back.count() == 0 and back.schema == STORE_SCHEMA
 
 

@@ -4,7 +4,6 @@ from wastelens.streaming.feed_streams import (
     compact_monthly_stream_totals,
     compact_running_totals,
     read_monthly_stream_totals,
-    read_record_store,
     read_running_totals,
     start_feed_ingest,
     start_monthly_totals,
@@ -15,7 +14,6 @@ __all__ = [
     "compact_monthly_stream_totals",
     "compact_running_totals",
     "read_monthly_stream_totals",
-    "read_record_store",
     "read_running_totals",
     "start_feed_ingest",
     "start_monthly_totals",

@@ -6,9 +6,9 @@ files in arrival order, keep their progress and state in a checkpoint folder,
 and can be stopped and restarted at any point without losing or repeating a
 file:
 
-* `start_feed_ingest` appends every parsed line to the record store
-  (Parquet, partitioned by year and month text) through Spark's file sink,
-  whose commit log makes each micro-batch land exactly once;
+* `start_feed_ingest` puts every parsed line into the record store, which also takes
+  merges and withdrawals and remembers each stream's last micro-batch, so that each
+  lands exactly once;
 * `start_running_totals` keeps ounces and records by (wasteType,
   foodCategory, lossReason) in checkpointed state and writes, per
   micro-batch, only the keys that batch changed under `batch=<id>` (an
@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wastelens.functions.timestamps import parse_record_timestamp
-from wastelens.schema import FEED_SCHEMA, STORE_SCHEMA
+from wastelens.plans.record_store import merge_streamed_lines
+from wastelens.schema import FEED_SCHEMA
 from wastelens.sources.feed import parse_feed_lines
 
 
@@ -59,18 +60,14 @@ def start_feed_ingest(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append every non-empty line of newly landed files to the partitioned record store."""
+    """Put every non-empty line of newly landed files into the record store."""
     lines = read_feed_stream(spark, landing_glob, max_files_per_trigger)
-    rows = parse_feed_lines(lines, with_period=True).select(*[f.name for f in STORE_SCHEMA.fields])
-    writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("year", "month")
-        .option("path", store_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .queryName(f"feed-ingest-{os.path.basename(store_dir.rstrip('/'))}")
-    )
-    return _trigger(writer, available_now, processing_time).start()
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        merge_streamed_lines(spark, batch, store_dir, checkpoint_dir, batch_id)
+
+    writer = lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer.queryName(f"feed-ingest-{os.path.basename(store_dir.rstrip('/'))}"), available_now, processing_time).start()
 
 
 def _versioned_writer(output_dir: str):
@@ -251,15 +248,3 @@ def compact_monthly_stream_totals(spark: SparkSession, output_dir: str) -> str |
     """Snapshot the monthly stream totals so later reads skip the batches it covers."""
     return _compact(spark, output_dir, _MONTHLY_STREAM_SCHEMA, _MONTHLY_KEYS, _STREAM_VALUES)
 
-
-def read_record_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The streamed record store, through the sink's commit log, with the explicit schema.
-
-    A stream that has not landed any file yet has written nothing, so a store
-    that does not exist reads as empty.
-    """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(store_dir)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(store_dir)
