@@ -123,6 +123,21 @@ def test_only_short_lines_are_notices(spark):
     assert [row.cleaned for row in found] == [paragraphs[0], "\n".join(paragraphs)]
 
 
+def test_good_lines_with_symbols_stay(spark):
+    # Made up for the test, like the Chinese paragraphs below.
+    good = ["Salt & pepper", "Profit rose 5%", "# Introduction", "* two eggs", "Costs $5 today", "**Now** or **never**", "Why?!", "a | b"]
+    bars = ["Home | About | Contact", "Shop > Shoes > Boots", "| Help | Login |", "Buy!!! now!!! here!!!", "*** *** ***"]
+    docs = documents(spark, ["\n".join(good + bars)])
+    assert quality_rules.clean_lines(docs).first().cleaned == "\n".join(good)
+
+
+def test_scripts_without_spaces_are_judged_by_characters(spark):
+    paragraphs = [f"报告第{n}段写道，销售额增长了百分之{n}，也就是{n}%，公司&合作伙伴对此表示满意并将继续投资。" for n in range(30)]
+    bars = [" | ".join(f"{word} {n}" for word in ("Home", "News", "About us", "Help", "Contact us")) for n in range(5)]
+    found = quality_rules.clean_lines(documents(spark, ["\n".join(paragraphs), "\n".join(paragraphs + bars)])).collect()
+    assert all(row.kept and not row.base_failed and row.cleaned == "\n".join(paragraphs) for row in found)
+
+
 def test_quality_rules_use_no_python_on_executors(spark):
     plan = quality_rules.clean_lines(documents(spark, texts(2)))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan

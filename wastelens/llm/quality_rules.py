@@ -17,9 +17,16 @@ SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# A document stays if at least this share of its words is on lines that pass.
+# A document stays if at least this share of its characters in words is on lines that pass.
 MIN_KEPT_PERCENT = 50
 
+# Strewn signs and shouting. Three of them, one in every 20 characters at least, make a line noise.
+NOISE = "[#*$%&|<>!?]{3,}"
+# Bars such as "Home | About | Contact" and "Shop > Shoes > Boots": two separators or more, with little between them.
+NAVIGATION = r"^[^|<>»›•]{0,30}([|<>»›•][^|<>»›•]{0,30}){2,}$"
+# A longer line is a paragraph, however it begins.
+MAX_NOTICE_CHARS = 150
+
 # Notices that stand on lines of their own, in lower case. Only signs and white space may
 # stand before them, no letters of any script.
 BOILERPLATE = (
@@ -36,14 +43,14 @@ def _words(text: Column) -> Column:
 
 
 def _line_passes(line: Column) -> Column:
-    """Whether a line reads as text. Lines without a word pass: they part paragraphs."""
-    words = F.regexp_count(line, F.lit(f"[^{SPACE}]+"))
-    # Bars such as "Home | About | Contact", and symbols strewn between words.
-    navigation = F.regexp_count(line, F.lit(SYMBOLS)) * 3 >= words
-    punctuation = F.regexp_count(line, F.lit("[!?]{2,}")) * 3 >= words
-    # A line with words enough for a document is a paragraph, however it begins.
-    notice = (words < MIN_WORDS) & F.lower(line).rlike(BOILERPLATE)
-    return (words == 0) | ~(navigation | punctuation | notice)
+    """Whether a line reads as text. Lines without a word pass: they part paragraphs.
+
+    All limits count characters, so they hold for scripts without spaces, too.
+    """
+    signs = F.regexp_count(line, F.lit(NOISE))
+    noise = (signs >= 3) & (20 * signs > F.length(line))
+    notice = (F.length(line) <= MAX_NOTICE_CHARS) & F.lower(line).rlike(BOILERPLATE)
+    return ~(noise | line.rlike(NAVIGATION) | notice)
 
 
 def _paired(hashes: str, step: int) -> Column:
@@ -58,7 +65,7 @@ def clean_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
     n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines with a
     word that repeat an earlier line), n_repeat_words (words in 8-word windows that
     occur more than once). `base_failed` documents have too few words or repeat too
-    much; others are kept unless half of their words stood on lines that fail.
+    much; others are kept unless more than half of their text stood on lines that fail.
     A null or empty text has no words and so fails. Every row is judged by itself,
     so repeated rows and null ids change nothing.
     """
@@ -95,7 +102,7 @@ def clean_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
     )
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     rows = rows.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
-    left = F.regexp_count("cleaned", F.lit(f"[^{SPACE}]+"))
-    rows = rows.withColumn("kept", ~F.col("base_failed") & (100 * left >= MIN_KEPT_PERCENT * F.col("n_words")))
+    left = F.length(F.regexp_replace("cleaned", f"[{SPACE}]+", ""))
+    rows = rows.withColumn("kept", ~F.col("base_failed") & (100 * left >= MIN_KEPT_PERCENT * F.col("word_chars")))
     # As generated columns, so that a filter on them doesn't compute all of this again.
     return rows.select("doc", F.inline(F.array(F.struct(*rows.columns[1:]))))
