@@ -15,10 +15,12 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
 from wastelens.llm.common import id_and_text, output_schema, text_blocks
 from wastelens.llm.tokens import share, tokenizer_definition, word_encoder
+from wastelens.session import new_output_dir
 
 WINDOW = 4096
 K1, B = 1.2, 0.75
@@ -157,30 +159,32 @@ def pack_documents(
     Rows with null or repeated ids are packed like any other.
     """
     definition = tokenizer_definition(tokenizer)
-    small = max(end_id, Tokenizer.from_str(definition).get_vocab_size()) < 1 << 16
-    kind = np.dtype("<u2" if small else "<u4")
+    vocabulary = 1 + max(end_id, Tokenizer.from_str(definition).get_vocab_size())
+    kind = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
     definition = share(docs.sparkSession, definition)
+    rows = id_and_text(docs, id_column, text_column)
+    encoded = output_schema(rows, "id", "row long, ids binary, tokens array<int>, docs array<long>, total long")
 
     def encode(batches):
-        row = TaskContext.get().partitionId() << 40
+        """The documents' ids; then, in one more row, how many documents of the task have each token."""
+        row, total, found = TaskContext.get().partitionId() << 40, 0, np.zeros(vocabulary, np.int64)
+        columns = to_arrow_schema(encoded)
         for block in text_blocks(batches):
             ids, sizes = word_encoder(definition.value).encode(block.column("text"), end_id)
+            found += np.bincount(_entries(ids, sizes)[0], minlength=vocabulary)
             parts = [x.tobytes() for x in np.split(ids.astype(kind), np.cumsum(sizes)[:-1])]
-            columns = [row + np.arange(len(sizes)), pa.array(parts, pa.binary())]
-            yield pa.RecordBatch.from_arrays([block.column("id"), *map(pa.array, columns)], ["id", "row", "ids"])
-            row += len(sizes)
+            values = [block.column("id"), pa.array(row + np.arange(len(sizes))), pa.array(parts, pa.binary())]
+            values += [pa.nulls(len(sizes), field.type) for field in list(columns)[3:]]
+            yield pa.RecordBatch.from_arrays(values, schema=columns)
+            row, total = row + len(sizes), total + len(ids)
+        met = np.flatnonzero(found)
+        yield pa.RecordBatch.from_pylist([{"tokens": met, "docs": found[met], "total": total}], columns)
 
     def shards(batches):
         for block in text_blocks(batches, "ids", SHARD_TOKENS * kind.itemsize):
             ids = np.frombuffer(b"".join(block.column("ids").to_pylist()), kind)
             yield block, ids, pc.binary_length(block.column("ids")).to_numpy().astype(np.int64) // kind.itemsize
 
-    def count(batches):
-        for _, ids, sizes in shards(batches):
-            found, uses = np.bincount(_entries(ids, sizes)[0]), np.bincount(ids)
-            met = np.flatnonzero(uses)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (met, found[met], uses[met])], ["token", "docs", "uses"])
-
     def order(batches):
         frequency, documents, mean = counts.value
         for block, ids, sizes in shards(batches):
@@ -202,15 +206,17 @@ def pack_documents(
             )
             sequences += int(sequence[-1]) + 1
 
-    rows = id_and_text(docs, id_column, text_column)
-    rows = rows.mapInArrow(encode, output_schema(rows, "id", "row long, ids binary")).checkpoint()
-    met = rows.mapInArrow(count, "token long, docs long, uses long").groupBy("token")
-    met = met.agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses")).toPandas()
-    frequency = np.zeros(met["token"].max() + 1 if len(met) else end_id + 1, np.int64)
-    frequency[met["token"]] = met["docs"]
+    path = new_output_dir(docs.sparkSession, "token-ids")
+    rows.mapInArrow(encode, encoded).write.parquet(path)
+    written = docs.sparkSession.read.schema(encoded).parquet(path)
+    tasks = written.where("total IS NOT NULL")
+    met = tasks.select(F.inline(F.arrays_zip("tokens", "docs"))).groupBy("tokens").agg(F.sum("docs").alias("docs")).toPandas()
+    frequency = np.zeros(vocabulary, np.int64)
+    frequency[met["tokens"].to_numpy(int)] = met["docs"]
     # Every document has an end.
-    documents, total = int(frequency[end_id]), int(met["uses"].sum())
+    documents, total = int(frequency[end_id]), tasks.agg(F.sum("total")).first()[0] or 0
     counts = share(docs.sparkSession, (frequency, documents, total / max(documents, 1)))
+    rows = written.where("ids IS NOT NULL").select("id", "row", "ids")
     terms = [f"term{n} long" for n in range(TERMS)]
     rows = rows.mapInArrow(order, output_schema(rows, "id", ", ".join(["row long, ids binary", *terms])))
     # The row's number comes last, so that documents with the same terms can part.

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # Words kept between blocks. Further words are encoded again in each block that holds them.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 
 # Latin letters that no normalisation composes or splits, then ASCII punctuation
 # other than the apostrophe, which starts contractions.
@@ -68,7 +68,8 @@ class WordEncoder:
         """All ids of `texts`, `end_id` after each text, and the number of ids of each text."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        coded = [self._word(word) for word in words.dictionary.to_pylist()]
+        # Through numpy, as Arrow's own conversion to Python strings takes ten times as long.
+        coded = [self._word(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
         coded.append(array("I", [end_id]).tobytes())
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         table = np.frombuffer(b"".join(coded), np.uint32)
