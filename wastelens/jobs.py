@@ -14,7 +14,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wastelens.operators import approx, filters, forecast, meals, quality, ranking, spellings, stores, timeline, totals
+from wastelens.operators import (
+    approx,
+    filters,
+    forecast,
+    meals,
+    quality,
+    ranking,
+    recordings,
+    spellings,
+    stores,
+    timeline,
+    totals,
+)
 from wastelens.operators.generate import generate_records as _generate
 from wastelens.plans import feed as feed_plans
 from wastelens.plans import report as report_plans
@@ -327,6 +339,21 @@ def repair_label_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spellings.repair_label_spellings(_records(spark, tables_dir))
 
 
+def misspelt_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels that are probably misspelt, each with the label that was probably meant."""
+    return spellings.misspelt_labels(_records(spark, tables_dir))
+
+
+def double_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disposals that two employees recorded within 10 minutes, each with the record before it."""
+    return recordings.double_entries(_records(spark, tables_dir))
+
+
+def recording_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's stretches of recording without a pause of over 30 minutes."""
+    return recordings.recording_sessions(_records(spark, tables_dir))
+
+
 def store_waste_per_meal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each store's monthly ounces of waste in relation to the meals it served."""
     return meals.store_waste_per_meal(_records(spark, tables_dir), read_table(spark, tables_dir, "meals_served"))

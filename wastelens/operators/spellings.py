@@ -54,6 +54,70 @@ def repair_label_spellings(records: DataFrame) -> DataFrame:
     return repaired.select(*records.columns)
 
 
+# Most characters by which a label may differ from the one that was meant.
+_MOST_EDITS = 2
+
+
+def _cut(length: Column, part: Column) -> Column:
+    """Where part 0, 1 or 2 of a label begins. Labels of less than three characters are one part."""
+    return F.when(length >= 3, F.floor(length * part / 3)).when(part == 0, 0).otherwise(length).cast("int")
+
+
+def misspelt_labels(records: DataFrame) -> DataFrame:
+    """Labels that differ in one or two characters from one on more rows, with that label.
+
+    The distance counts inserted, deleted and replaced characters, ASCII case aside, and must
+    be less than a third of the longer label. Of several such labels, the one on most rows is
+    suggested, then the closest, then the first in code-point order. Null labels take no part.
+
+    Two edits leave at least one of a label's three parts as it is, at most two places
+    away. So labels are compared only if they share such a part, however many labels and however long they are.
+    """
+    named = [F.struct(F.lit(name).alias("columnName"), F.col(name).alias("label")) for name in FIXED_LABELS]
+    labels = records.select(F.inline(F.array(*named))).where("label IS NOT NULL").groupBy("columnName", "label")
+    labels = labels.agg(F.count("*").alias("records")).withColumn("plain", F.translate("label", ascii_uppercase, ascii_lowercase))
+    labels = labels.withColumn("length", F.length("plain")).checkpoint()
+
+    each_part, near = F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))), F.explode(F.sequence(F.lit(-_MOST_EDITS), F.lit(_MOST_EDITS)))
+    part, length = F.col("part"), F.col("length")
+
+    def key(start: Column, end: Column) -> Column:
+        return F.xxhash64(F.substring("plain", start + 1, end - start))
+
+    whole = labels.withColumn("part", each_part).where(_cut(length, part) < _cut(length, part + 1))
+    whole = whole.select(
+        "columnName",
+        length.alias("meant_length"),
+        "part",
+        key(_cut(length, part), _cut(length, part + 1)).alias("key"),
+        F.struct("label", "plain", "records").alias("meant"),
+    )
+    # Where the parts of labels of about the same length may stand in this one.
+    meant_length = F.col("meant_length")
+    start, end = _cut(meant_length, part) + F.col("shift"), _cut(meant_length, part + 1) + F.col("shift")
+    places = labels.withColumn("difference", near).withColumn("part", each_part).withColumn("shift", near)
+    places = places.withColumn("meant_length", length + F.col("difference")).where((start >= 0) & (start < end) & (end <= length))
+    pairs = places.withColumn("key", key(start, end)).join(whole, ["columnName", "meant_length", "part", "key"])
+
+    distance = F.levenshtein("plain", F.col("meant")["plain"], _MOST_EDITS)
+    pairs = pairs.where(F.col("records") < F.col("meant")["records"]).withColumn("distance", distance)
+    close = (F.col("distance") >= 0) & (3 * F.col("distance") < F.greatest(length, meant_length))
+    best = F.min(F.struct(-F.col("meant")["records"], "distance", F.col("meant")["label"].alias("label"), F.col("meant")["records"].alias("records")))
+    return (
+        pairs.where(close)
+        .groupBy("columnName", "label", "records")
+        .agg(best.alias("best"))
+        .select(
+            "columnName",
+            "label",
+            "records",
+            F.col("best")["label"].alias("suggestion"),
+            F.col("best")["records"].alias("suggestionRecords"),
+            F.col("best")["distance"].alias("distance"),
+        )
+    )
+
+
 # Reference SQL (DuckDB, over a view named waste_records).
 ONE_SPELLING_SQL = """
 WITH f AS (SELECT * FROM (VALUES ('foodCategory', 'Prepared Meal'), ('wasteType', 'Pre-consumer'),
