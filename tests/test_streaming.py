@@ -8,7 +8,7 @@ from tests.test_feed import FILES, feed_rows
 from wastelens.plans.record_store import read_record_store
 from wastelens.schema import FEED_SCHEMA
 from wastelens.sources.feed import parse_feed_lines
-from wastelens.streaming import feed_streams
+from wastelens.streaming import feed_streams, read_silence_alerts, start_silence_alerts
 
 
 def _land(spark, landing, index, rows):
@@ -115,3 +115,21 @@ def test_compacted_running_totals_read_the_same(spark, scratch):
     snapshots.append(feed_streams.compact_running_totals(spark, out))
     assert snapshots[1] != snapshots[0]
     assert Counter(tuple(r) for r in feed_streams.read_running_totals(spark, out).collect()) == want
+
+
+def test_silent_stores_raise_one_alert_for_each_silence(spark, scratch):
+    out, ckpt = os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt")
+    start, day = dt.datetime(2021, 1, 1, 12), dt.timedelta(days=1)
+    # Days on which each store delivers; exactly 30 days are no silence. Paths without a store keep time only.
+    arrivals = {"1": [0, 1, 31, 62, 200], "2": [0, 45], "3": [100, 131], "x": [150, 230.5]}
+    rows = sorted((start + n * day, f"in/store={store}/{n}.csv") for store, days in arrivals.items() for n in days)
+    chunks = [[(name, line, at, "x") for at, name in rows[n : n + 3] for line in (1, 2)] for n in range(0, len(rows), 3)]
+
+    def alerts():
+        return sorted((r["store"], (r["lastReceivedAt"] - start) / day, (r["alertAt"] - start) / day) for r in read_silence_alerts(spark, out).collect())
+
+    _replay(spark, scratch, lambda g: start_silence_alerts(spark, g, out, ckpt), chunks)
+    want = [(1, 31, 61), (1, 62, 92), (1, 200, 230), (2, 0, 30), (2, 45, 75), (3, 100, 130), (3, 131, 161)]
+    assert alerts() == want
+    start_silence_alerts(spark, os.path.join(scratch, "landing", "*"), out, ckpt).awaitTermination()
+    assert alerts() == want

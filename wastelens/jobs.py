@@ -10,6 +10,7 @@ folder named by `spark.checkpoint.dir` and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from wastelens.operators import (
     filters,
     forecast,
     meals,
+    patterns,
+    profiles,
     quality,
     ranking,
     recordings,
@@ -354,6 +357,28 @@ def recording_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recordings.recording_sessions(_records(spark, tables_dir))
 
 
+def waste_level_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's periods of steady waste, parted where its level changed for good."""
+    return patterns.waste_level_periods(_records(spark, tables_dir))
+
+
+def loss_reasons_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loss reasons that strike the same store on the same day, and how much more often than by chance."""
+    return patterns.loss_reasons_together(_records(spark, tables_dir))
+
+
+def store_profile_any_period(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: dt.date = dt.date(2021, 3, 1),
+    last_day: dt.date = dt.date(2021, 5, 31),
+) -> DataFrame:
+    """Write daily summaries of all stores, and answer a span of days (default March to May 2021) from them."""
+    path = new_output_dir(spark, "daily-profiles")
+    profiles.write_daily_profiles(_records(spark, tables_dir), path)
+    return profiles.store_profiles(spark, path, first_day, last_day)
+
+
 def store_waste_per_meal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each store's monthly ounces of waste in relation to the meals it served."""
     return meals.store_waste_per_meal(_records(spark, tables_dir), read_table(spark, tables_dir, "meals_served"))

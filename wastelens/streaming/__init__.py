@@ -5,9 +5,11 @@ from wastelens.streaming.feed_streams import (
     compact_running_totals,
     read_monthly_stream_totals,
     read_running_totals,
+    read_silence_alerts,
     start_feed_ingest,
     start_monthly_totals,
     start_running_totals,
+    start_silence_alerts,
 )
 
 __all__ = [
@@ -15,7 +17,9 @@ __all__ = [
     "compact_running_totals",
     "read_monthly_stream_totals",
     "read_running_totals",
+    "read_silence_alerts",
     "start_feed_ingest",
     "start_monthly_totals",
     "start_running_totals",
+    "start_silence_alerts",
 ]

@@ -19,19 +19,26 @@ file:
   month closes once newer months have arrived that are more than `lateness` ahead of
   it, its state is dropped, and rows that arrive for a closed month are
   discarded instead of reopening it. A timestamp later than its file's arrival must be
-  wrong, so it closes nothing: such a row counts as of the month it arrived in.
+  wrong, so it closes nothing: such a row counts as of the month it arrived in;
+* `start_silence_alerts` keeps each store's last arrival with a timer, and raises an alert
+  once the set days have passed, without waiting for the store's next file.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wastelens.functions.timestamps import parse_record_timestamp
+from wastelens.plans.feed import file_store
 from wastelens.plans.record_store import merge_streamed_lines
 from wastelens.schema import FEED_SCHEMA
 from wastelens.sources.feed import parse_feed_lines
@@ -142,6 +149,63 @@ def start_monthly_totals(
     return _trigger(writer, available_now, processing_time).start()
 
 
+_ALERT_SCHEMA = "store INT, lastReceivedAt TIMESTAMP, alertAt TIMESTAMP"
+
+
+def _distinct_rows(batches):
+    """Each batch without repeated rows: the lines of a file share their store and arrival."""
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
+def start_silence_alerts(
+    spark: SparkSession,
+    landing_glob: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    days: int = 30,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """An alert for each time that a store has delivered nothing for `days` days of 24 hours.
+
+    Time passes with the arrivals of all files, whose order the stream keeps. An alert is
+    raised once any file has arrived after its end, to the millisecond. A store that
+    delivers again can fall silent again. `read_silence_alerts` gives all alerts.
+    """
+    silence = dt.timedelta(days=days)
+
+    def follow(key, parts, state):
+        if pd.isna(key[0]):
+            # Files of no store only tell the time. A filter would keep them from that, as Spark moves it ahead.
+            return
+        if state.hasTimedOut:
+            arrivals, last = [], pd.Timestamp(state.get[0], unit="us")
+            silent = [last]
+            state.remove()
+        else:
+            arrivals = set(state.get[:1]) if state.exists else set()
+            for part in parts:
+                arrivals |= set(part["received_at"].astype("datetime64[us]").astype("int64"))
+            arrivals = pd.Series(pd.to_datetime(sorted(arrivals), unit="us"))
+            silent = list(arrivals[:-1][(arrivals.diff().shift(-1) > silence)[:-1]])
+            last = arrivals.iloc[-1]
+            state.update((last.value // 1000 if last.unit == "ns" else last.value,))
+            state.setTimeoutTimestamp(int((last + silence).timestamp() * 1000))
+        if silent:
+            starts = pd.Series(silent).astype("datetime64[us]").dt.tz_localize("UTC")
+            yield pd.DataFrame({"store": key[0], "lastReceivedAt": starts, "alertAt": starts + silence})
+
+    lines = read_feed_stream(spark, landing_glob, max_files_per_trigger)
+    arrivals = lines.select(file_store(F.col("file_name")).alias("store"), "received_at")
+    arrivals = arrivals.mapInArrow(_distinct_rows, arrivals.schema).withWatermark("received_at", "0 seconds")
+    timers = GroupStateTimeout.EventTimeTimeout
+    alerts = arrivals.groupBy("store").applyInPandasWithState(follow, _ALERT_SCHEMA, "last LONG", "append", timers)
+    writer = alerts.writeStream.foreachBatch(_versioned_writer(output_dir)).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, processing_time).start()
+
+
 def _complete_dirs(spark: SparkSession, output_dir: str, prefix: str) -> list[tuple[str, str]]:
     """(id, folder) of the folders `<prefix><id>[-attempt]` under `output_dir` whose write
     completed (a `_SUCCESS` marker), by id."""
@@ -248,3 +312,7 @@ def compact_monthly_stream_totals(spark: SparkSession, output_dir: str) -> str |
     """Snapshot the monthly stream totals so later reads skip the batches it covers."""
     return _compact(spark, output_dir, _MONTHLY_STREAM_SCHEMA, _MONTHLY_KEYS, _STREAM_VALUES)
 
+
+def read_silence_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All alerts so far: store, lastReceivedAt, alertAt."""
+    return _batch_updates(spark, output_dir, _ALERT_SCHEMA).drop("batch")
