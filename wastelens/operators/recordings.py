@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastelens.functions.timestamps import parse_record_timestamp
 
 
-def _recorded_at(timestamp: str = "timestamp") -> Column:
-    """The moment a timestamp text names, its clock time taken as UTC; null unless valid."""
-    at = parse_record_timestamp(timestamp)
-    return F.timestamp_seconds(F.unix_date(at["day"]) * 86_400 + at["hour"] * 3600 + at["minute"] * 60 + at["second"])
+def _timed(records: DataFrame, *columns: str) -> DataFrame:
+    """`columns` and recordedAt, the moment that the timestamp names, its clock time taken as UTC.
+
+    Rows with an invalid timestamp are left out.
+    """
+    # The day is null unless all of the text is valid, so the clock needs no test of its own.
+    clock = F.split(F.substring("timestamp", 12, 8), ":")
+    hour, minute, second = (F.get(clock, n).try_cast("int") for n in map(F.lit, range(3)))
+    moment = F.timestamp_seconds(F.unix_date(parse_record_timestamp()["day"]) * 86_400 + hour * 3600 + minute * 60 + second)
+    # As a generated column, so that the filter on it doesn't parse the text again.
+    rows = records.select(*columns, F.inline(F.array(F.struct(moment.alias("recordedAt")))))
+    return rows.where("recordedAt IS NOT NULL")
 
 
 def double_entries(records: DataFrame, within_minutes: int = 10) -> DataFrame:
@@ -27,7 +35,7 @@ def double_entries(records: DataFrame, within_minutes: int = 10) -> DataFrame:
     if within_minutes <= 0:
         raise ValueError("within_minutes must be positive")
     what = ["storeId", "foodCategory", "quantity"]
-    rows = records.select(*what, "recordedBy", _recorded_at().alias("recordedAt")).dropna().distinct()
+    rows = _timed(records.dropna(subset=[*what, "recordedBy"]), *what, "recordedBy").distinct()
     span = F.floor(F.unix_seconds("recordedAt") / (60 * within_minutes))
     rows = rows.withColumns({"person": F.lower(F.trim("recordedBy")), "span": F.explode(F.array(span, span + 1))})
     in_order = Window.partitionBy(*what, "span").orderBy("recordedAt", "recordedBy")
@@ -54,13 +62,13 @@ def recording_sessions(records: DataFrame, pause_minutes: int = 30) -> DataFrame
     at most one row a second, however many records there are.
     """
     who = ["storeId", "recordedBy"]
-    rows = records.select(*who, _recorded_at().alias("at"), "quantity").dropna(subset=[*who, "at"])
-    seconds = rows.groupBy(*who, "at").agg(F.count("*").alias("records"), F.sum("quantity").alias("ounces"))
+    rows = _timed(records.dropna(subset=who), *who, "quantity")
+    seconds = rows.groupBy(*who, "recordedAt").agg(F.count("*").alias("records"), F.sum("quantity").alias("ounces"))
     # Sessions that touch are one, so a pause of exactly this length still belongs to it.
-    sessions = seconds.groupBy(*who, F.session_window("at", f"{pause_minutes} minutes"))
+    sessions = seconds.groupBy(*who, F.session_window("recordedAt", f"{pause_minutes} minutes"))
     return sessions.agg(
-        F.min("at").alias("startedAt"),
-        F.max("at").alias("endedAt"),
+        F.min("recordedAt").alias("startedAt"),
+        F.max("recordedAt").alias("endedAt"),
         F.sum("records").alias("records"),
         F.sum("ounces").alias("totalOunces"),
     ).drop("session_window")
