@@ -31,6 +31,8 @@ PIVOTS = np.array([xxhash.xxh64_intdigest(str(n), SEED) for n in range(16)], np.
 GROUP = 20_000
 # Groups up to this size are compared pair by pair, all at once.
 SMALL_GROUP = 32
+# Tasks that share the fingerprints of a component.
+TASKS = 64
 
 
 def _shingle_hashes(text: str, shingle: int) -> np.ndarray:
@@ -181,8 +183,10 @@ def near_duplicates(
     values = found.groupBy("fingerprint").agg(F.min(id_column).alias("least")).checkpoint()
     roots = connected_components(near_links(values.select("fingerprint"), distance))
     values = values.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    values = values.withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = values.groupBy("root").agg(F.min("least").alias("component_id"))
-    return found.join(values.join(groups, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        id_column, "fingerprint", "component_id"
-    )
+    # A component may hold a large part of all fingerprints, so its smallest id is handed to several tasks.
+    linked = values.where("root IS NOT NULL").withColumn("task", F.pmod(F.xxhash64("fingerprint"), F.lit(TASKS)))
+    groups = linked.groupBy("root").agg(F.min("least").alias("component_id"))
+    groups = groups.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(TASKS - 1))))
+    linked = linked.join(groups, ["root", "task"]).select("fingerprint", "component_id")
+    alone = values.where("root IS NULL").select("fingerprint", F.col("least").alias("component_id"))
+    return found.join(linked.union(alone), "fingerprint").select(id_column, "fingerprint", "component_id")
