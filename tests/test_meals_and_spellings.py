@@ -26,6 +26,7 @@ def _rounded(rows) -> Counter:
     [
         (jobs.store_waste_per_meal, meals.WASTE_PER_MEAL_SQL),
         (jobs.waste_reduction_potential, meals.REDUCTION_POTENTIAL_SQL),
+        (jobs.waste_change_drivers, meals.CHANGE_DRIVERS_SQL),
         (jobs.repair_label_spellings, spellings.ONE_SPELLING_SQL),
     ],
 )
@@ -50,6 +51,21 @@ def test_waste_per_meal_by_hand(spark):
     assert got == {(1, "2021", "03", 30, 15, 2.0, 2, 1), (2, "2021", "03", None, None, None, 0, 0)}
 
 
+def test_change_drivers_by_hand(spark):
+    # The same waste per meal in January as in December; Deli only in December.
+    wasted = [("12/31/2020 9:0:0", 1, "Soup", 30), ("12/01/2020 9:0:0", 1, "Deli", 10), ("01/02/2021 9:0:0", 1, "Soup", 70)]
+    wasted += [("01/02/2021 9:0:0", 1, None, -7), ("01/02/2021 9:0:0", 1, "Bread", None), ("03/02/2021 9:0:0", 1, "Soup", 5)]
+    records = spark.createDataFrame([(at, "a", store, food, None, None, n) for at, store, food, n in wasted], RECORD)
+    days = [(1, dt.date(2020, 12, 5), 3), (1, dt.date(2021, 1, 5), 8), (1, dt.date(2021, 1, 6), -1), (1, dt.date(2021, 3, 5), 9)]
+    served = spark.createDataFrame(days, "storeId long, day date, meals int")
+    got = {tuple(row) for row in meals.waste_change_drivers(records, served).collect()}
+    assert got == {
+        (1, "2021", "01", "Soup", 70, 30, 40.0, 0.0),
+        (1, "2021", "01", "Deli", 0, 10, 40 / 3, -70 / 3),
+        (1, "2021", "01", None, -7, 0, 0.0, -7.0),
+    }
+
+
 def test_repaired_labels_by_hand(spark):
     labels = [
         ("prepared-meal", "PRE consumer", "Spoiled"),

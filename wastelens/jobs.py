@@ -34,6 +34,7 @@ from wastelens.operators.generate import generate_records as _generate
 from wastelens.plans import feed as feed_plans
 from wastelens.plans import report as report_plans
 from wastelens.plans import requests as request_plans
+from wastelens.plans import restatement
 from wastelens.session import new_output_dir
 from wastelens.sinks.files import write_csv_directory, write_partitioned_parquet, write_single_csv
 from wastelens.sources.csv import read_csv_output
@@ -389,6 +390,11 @@ def waste_reduction_potential(spark: SparkSession, tables_dir: str) -> DataFrame
     return meals.waste_reduction_potential(_records(spark, tables_dir), read_table(spark, tables_dir, "meals_served"))
 
 
+def waste_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each store's monthly change in waste comes from meals served, and how much from waste per meal."""
+    return meals.waste_change_drivers(_records(spark, tables_dir), read_table(spark, tables_dir, "meals_served"))
+
+
 # --- report requests ----------------------------------------------------------------
 
 
@@ -450,6 +456,20 @@ def resent_file_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the report job over typed records ----------------------------------------------
 
 
+def restated_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the delivered records without resent files and label faults; compare all months' reports."""
+    feed = _feed(spark, tables_dir)
+    path = restatement.write_corrected_records(feed, new_output_dir(spark, "corrected-records"))
+    return restatement.restated_monthly_reports(restatement.accepted_records(feed), spark.read.parquet(path))
+
+
+def expected_final_month_totals(
+    spark: SparkSession, tables_dir: str, closing_year: int = 2021, closing_month: int = 12
+) -> DataFrame:
+    """What each month's waste will total once late files are in, as seen after a month (default December 2021)."""
+    return restatement.expected_final_month_totals(_feed(spark, tables_dir), closing_year, closing_month)
+
+
 def _report_job(spark: SparkSession, tables_dir: str, name: str, year: int | None, month: int | None) -> DataFrame:
     report = report_plans.build_report(_records(spark, tables_dir), year, month)
     report_plans.write_report_csv(report, new_output_dir(spark, name), single_file_extracts=False)

@@ -86,6 +86,70 @@ def waste_reduction_potential(records: DataFrame, meals_served: DataFrame) -> Da
     )
 
 
+def _month_number(year: F.Column, month: F.Column) -> F.Column:
+    """Months since year 0, so that the month before is one less, also in January."""
+    return year.cast("int") * 12 + month.cast("int") - 1
+
+
+def _with_month_before(sums: DataFrame, keys: list[str], value: str, previous: str) -> DataFrame:
+    """Each monthly sum beside that of the calendar month before; 0 where a month has none.
+
+    Every sum counts twice, for its own month and for the next, so no join is needed.
+    """
+    own = F.struct("number", F.col(value).alias(value), F.lit(0).cast("bigint").alias(previous))
+    following = F.struct(
+        (F.col("number") + 1).alias("number"), F.lit(0).cast("bigint").alias(value), F.col(value).alias(previous)
+    )
+    return (
+        sums.select(*keys, F.inline(F.array(own, following)))
+        .groupBy(*keys, "number")
+        .agg(F.sum(value).alias(value), F.sum(previous).alias(previous))
+    )
+
+
+def waste_change_drivers(records: DataFrame, meals_served: DataFrame) -> DataFrame:
+    """What changed each store's waste of a food category since the month before.
+
+    mealsEffect is the change that serving more or fewer meals alone would have brought,
+    rateEffect that from wasting more or less per meal; they add up to the whole change.
+    Months count where the store served meals in both. Products are exact decimals, so an
+    unchanged rate has no effect at all.
+    """
+    dated = with_period(records).filter(
+        F.col("storeId").isNotNull()
+        & F.col("quantity").isNotNull()
+        & is_four_digit_year("year")
+        & is_calendar_month("month")
+    )
+    store = F.col("storeId").cast("bigint").alias("storeId")
+    wasted = dated.groupBy(store, _month_number(F.col("year"), F.col("month")).alias("number"), "foodCategory").agg(
+        F.sum("quantity").cast("bigint").alias("ounces")
+    )
+    served = (
+        meals_served.filter(F.col("storeId").isNotNull() & F.col("day").isNotNull())
+        .groupBy(store, _month_number(F.year("day"), F.month("day")).alias("number"))
+        .agg(F.sum("meals").cast("bigint").alias("meals"))
+        .filter("meals > 0")
+    )
+    wasted = _with_month_before(wasted, ["storeId", "foodCategory"], "ounces", "previousOunces")
+    served = _with_month_before(served, ["storeId"], "meals", "previousMeals").filter("meals > 0 AND previousMeals > 0")
+    ounces, previous, meals, meals_before = (
+        F.col(name).cast("decimal(19,0)") for name in ("ounces", "previousOunces", "meals", "previousMeals")
+    )
+    by_meals = previous * (meals - meals_before)
+    by_rate = ounces * meals_before - previous * meals
+    return wasted.join(served, ["storeId", "number"]).select(
+        "storeId",
+        F.format_string("%04d", F.floor(F.col("number") / 12)).alias("year"),
+        F.format_string("%02d", F.col("number") % 12 + 1).alias("month"),
+        "foodCategory",
+        "ounces",
+        "previousOunces",
+        (by_meals.cast("double") / F.col("previousMeals")).alias("mealsEffect"),
+        (by_rate.cast("double") / F.col("previousMeals")).alias("rateEffect"),
+    )
+
+
 # Reference SQL (DuckDB, over views named waste_records and meals_served).
 WASTE_PER_MEAL_SQL = """
 WITH w AS (SELECT storeId, substring(timestamp, 7, 4) AS year, substring(timestamp, 1, 2) AS month,
@@ -119,3 +183,27 @@ SELECT CAST(storeId AS BIGINT) AS storeId, foodCategory, CAST(totalOunces AS BIG
          AS excessOunces
 FROM c
 """
+
+CHANGE_DRIVERS_SQL = """
+WITH w AS (SELECT storeId, foodCategory, sum(quantity) AS ounces,
+                  make_date(CAST(substring(timestamp, 7, 4) AS INT), CAST(substring(timestamp, 1, 2) AS INT), 1) AS month
+           FROM waste_records WHERE storeId IS NOT NULL AND quantity IS NOT NULL
+             AND regexp_full_match(substring(timestamp, 7, 4), '[0-9]{4}')
+             AND regexp_full_match(substring(timestamp, 1, 2), '0[1-9]|1[0-2]') GROUP BY ALL),
+m AS (SELECT storeId, CAST(date_trunc('month', day) AS DATE) AS month, sum(meals) AS meals FROM meals_served
+      WHERE storeId IS NOT NULL AND day IS NOT NULL GROUP BY ALL HAVING sum(meals) > 0),
+b AS (SELECT now.storeId, now.month, before.month AS monthBefore, now.meals, before.meals AS previousMeals
+      FROM m AS now JOIN m AS before
+        ON now.storeId = before.storeId AND before.month = now.month - INTERVAL 1 MONTH),
+k AS (SELECT DISTINCT b.*, w.foodCategory FROM b JOIN w ON w.storeId = b.storeId AND w.month IN (b.month, b.monthBefore)),
+r AS (SELECT k.*, coalesce(x.ounces, 0) AS ounces, coalesce(y.ounces, 0) AS previousOunces FROM k
+      LEFT JOIN w AS x ON x.storeId = k.storeId AND x.month = k.month
+                      AND x.foodCategory IS NOT DISTINCT FROM k.foodCategory
+      LEFT JOIN w AS y ON y.storeId = k.storeId AND y.month = k.monthBefore
+                      AND y.foodCategory IS NOT DISTINCT FROM k.foodCategory)
+SELECT CAST(storeId AS BIGINT) AS storeId, strftime(month, '%Y') AS year, strftime(month, '%m') AS month, foodCategory,
+       CAST(ounces AS BIGINT) AS ounces, CAST(previousOunces AS BIGINT) AS previousOunces,
+       previousOunces * (meals - previousMeals) / previousMeals AS mealsEffect,
+       (ounces * previousMeals - previousOunces * meals) / previousMeals AS rateEffect
+FROM r
+"""
