@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wastelens.llm.common import content_key
@@ -23,17 +23,18 @@ MAX_BROADCAST_SLOTS = 1_000_000
 
 
 def shard_directory(sizes: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> tuple[DataFrame, int]:
-    """The shards of documents given as `hash` (63 bits) and `bytes`, and the bits all shards have.
+    """The shards of documents given as `hash` (63 bits) and `bytes`, and the bits of a directory for them.
 
-    Columns: depth, prefix, n_docs, n_bytes. A shard takes the documents whose hash
-    begins with the `depth` bits of `prefix`. It is over the limit only where it has
-    one document, or several with the same hash. No documents make no shards.
+    Columns: depth, prefix, n_docs, n_bytes, over. A shard takes the documents whose hash
+    begins with the `depth` bits of `prefix`. It is `over` the limit only where several
+    documents have the same hash. No documents make no shards.
     """
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    first = depth = min(HASH_BITS, max(1, total // max_bytes).bit_length() - 1)
-    passes, left = [], sizes
+    directory_bits = min(HASH_BITS, max(1, total // max_bytes).bit_length() - 1)
+    depth, passes, left = 0, [], sizes
     while True:
-        deepest = min(HASH_BITS, depth + BITS_PER_PASS)
+        # The first pass looks a little deeper than shards of even size would lie.
+        deepest = min(HASH_BITS, max(depth + BITS_PER_PASS, directory_bits + 2))
         cells = left.groupBy(F.shiftright("hash", HASH_BITS - deepest).alias("cell")).agg(
             F.count("*").alias("n_docs"), F.sum("bytes").alias("n_bytes")
         )
@@ -47,16 +48,38 @@ def shard_directory(sizes: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> tuple
         fits = nodes.where(~F.col("over") | (F.col("depth") == HASH_BITS))
         above = nodes.where("over").select((F.col("depth") + 1).alias("depth"), F.col("prefix").alias("above"))
         split = fits.withColumn("above", F.shiftright("prefix", 1)).join(above, ["depth", "above"], "left_semi")
-        passes += [fits.where(F.col("depth") == depth) if depth == first else None, split.drop("above")]
+        passes += [fits.where("depth = 0")] if depth == 0 else []
+        passes.append(split)
         rest = nodes.where(F.col("over") & (F.col("depth") == deepest))
         if deepest == HASH_BITS or rest.isEmpty():
-            shards = [x.select("depth", "prefix", "n_docs", "n_bytes") for x in passes if x is not None]
-            return reduce(DataFrame.union, shards), first
+            shards = [x.select("depth", "prefix", "n_docs", "n_bytes", "over") for x in passes]
+            return reduce(DataFrame.union, shards), directory_bits
         cell = F.shiftright("hash", HASH_BITS - deepest).alias("prefix")
         left = left.select("hash", "bytes", cell).join(rest, "prefix", "left_semi").select("hash", "bytes")
         depth = deepest
 
 
+def _split_equal_rows(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Further bits for rows that no hash tells apart: the last bits of their number among their like.
+
+    Rows are numbered within each task first, then on from the tasks before it, so a large
+    group stays spread out.
+    """
+    rows = rows.withColumn("task", F.spark_partition_id())
+    rows = rows.withColumn("number", F.row_number().over(Window.partitionBy("hash", "task").orderBy("bytes"))).checkpoint()
+    counts = rows.groupBy("hash", "task").agg(F.count("*").alias("n"), F.max("bytes").alias("longest"))
+    like = Window.partitionBy("hash")
+    rows_each = F.greatest(F.floor(F.lit(max_bytes) / F.max("longest").over(like)), F.lit(1))
+    counts = counts.select(
+        "hash",
+        "task",
+        (F.sum("n").over(like.orderBy("task")) - F.col("n")).alias("before"),
+        F.length(F.bin(F.ceil(F.sum("n").over(like) / rows_each) - 1)).alias("bits"),
+    )
+    last_bits = F.expr("right(lpad(bin(before + number), 63, '0'), bits)")
+    return rows.join(counts, ["hash", "task"]).select("doc", "bytes", F.concat("shard", last_bits).alias("shard"))
+
+
 def assign_shards(
     docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -65,21 +88,29 @@ def assign_shards(
     `shard` is the shard's bits as text, empty where one shard takes everything. A
     document longer than the limit has a shard of its own. Ids and texts are hashed
     together, so copies under different ids and rows without an id spread out; rows
-    that repeat both stay together. A null text has no bytes.
+    that repeat both are split by their number where they are too many for a shard. A
+    null text has no bytes.
     """
     rows = docs.select(
         F.struct("*").alias("doc"),
         F.shiftrightunsigned(content_key(id_column, text_column), 1).alias("hash"),
         F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long").alias("bytes"),
     )
-    shards, first = shard_directory(rows.select("hash", "bytes").checkpoint(), max_bytes)
-    # The directory: for each value of the bits that all shards have, the shards below it.
-    slot = F.expr(f"shiftright(prefix, depth - {first})").alias("slot")
-    directory = shards.groupBy(slot).agg(F.collect_list(F.struct("depth", "prefix")).alias("shards")).checkpoint()
+    shards, bits = shard_directory(rows.select("hash", "bytes").checkpoint(), max_bytes)
+    # The directory: for each value of the first bits, the one shard that takes them, or those below.
+    first = F.expr(f"if(depth < {bits}, shiftleft(prefix, {bits} - depth), shiftright(prefix, depth - {bits}))")
+    last = F.expr(f"if(depth < {bits}, shiftleft(prefix + 1, {bits} - depth) - 1, shiftright(prefix, depth - {bits}))")
+    directory = shards.select(F.explode(F.sequence(first, last)).alias("slot"), F.struct("depth", "prefix", "over").alias("shard"))
+    directory = directory.groupBy("slot").agg(F.collect_list("shard").alias("shards")).checkpoint()
+    crowded = not directory.where(F.exists("shards", lambda shard: shard["over"])).isEmpty()
     if directory.count() <= MAX_BROADCAST_SLOTS:
         directory = F.broadcast(directory)
-    rows = rows.withColumn("slot", F.shiftright("hash", HASH_BITS - first)).join(directory, "slot")
+    rows = rows.withColumn("slot", F.shiftright("hash", HASH_BITS - bits)).join(directory, "slot")
     found = F.expr(f"filter(shards, x -> shiftright(hash, {HASH_BITS} - x.depth) = x.prefix)[0]")
-    rows = rows.select("doc", "bytes", found.alias("shard"))
-    name = F.expr("if(shard.depth = 0, '', lpad(bin(shard.prefix), shard.depth, '0'))")
-    return rows.select("doc", F.col("bytes").alias("n_bytes"), name.alias("shard"))
+    rows = rows.select("doc", "hash", "bytes", found.alias("found"))
+    name = F.expr("if(found.depth = 0, '', lpad(bin(found.prefix), found.depth, '0'))")
+    rows = rows.select("doc", "hash", "bytes", name.alias("shard"), "found.over")
+    placed = rows.select("doc", "bytes", "shard")
+    if crowded:
+        placed = placed.where(~rows["over"]).union(_split_equal_rows(rows.where("over").drop("over"), max_bytes))
+    return placed.select("doc", F.col("bytes").alias("n_bytes"), "shard")
