@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -22,8 +23,28 @@ def test_shards_fit_their_limit_and_only_full_ones_split(spark):
     for shard in shards:
         # No shard lies within another, and the two halves of a split were too large together.
         assert not any(other != shard and other.startswith(shard) for other in shards)
-    deepest = max(shards, key=len)
-    assert sum(size for shard, size in shards.items() if shard.startswith(deepest[:-1])) > 8000
+        assert sum(size for other, size in shards.items() if other.startswith(shard[:-1])) > 8000
+
+
+def test_small_documents_beside_a_long_one_share_a_shard(spark):
+    # The long text needs shards of its own size; the others fit into a few.
+    docs = documents(spark, ["long " * 40_000, *texts(20)])
+    rows = sharding.assign_shards(docs, max_bytes=20_000).select("doc.doc_id", "shard").collect()
+    assert len(rows) == 21
+    assert len({row.shard for row in rows}) <= 8
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_equal_rows_are_split_too(spark, tasks):
+    equal = spark.range(0, 2000, 1, tasks).selectExpr("0L doc_id", f"'{'the same text ' * 11}' text", "'' lang", "'' source", "0L n_chars")
+    docs = equal.union(documents(spark, texts(40), 10)).union(documents(spark, ["x" * 20_000], 99)).union(documents(spark, ["x" * 20_000], 99))
+    rows = sharding.assign_shards(docs, max_bytes=10_000).select("doc.doc_id", "shard", "n_bytes").collect()
+    assert Counter(row.doc_id for row in rows) == Counter({0: 2000, 99: 2} | {10 + n: 1 for n in range(40)})
+    shards, number = Counter(), Counter(row.shard for row in rows)
+    for row in rows:
+        shards[row.shard] += row.n_bytes
+    assert all(size <= 10_000 or number[shard] == 1 for shard, size in shards.items())
+    assert not any(one != other and one.startswith(other) for one in shards for other in shards)
 
 
 def test_shards_of_odd_rows(spark):
@@ -64,6 +85,15 @@ def test_plain_identifiers(text, want):
         ("server １０.０.０.１ here", [("１０.０.０.１", "ip")]),
         ("We met at noon. A dot on the map, at one or two places, looked fine.", []),
         ("one two three and four", []),
+        ("write to jane @ example.com", [("jane @ example.com", "email")]),
+        ("write to jane at example.com.", [("jane at example.com", "email")]),
+        ("jane dot doe at mail.example.org", [("jane dot doe at mail.example.org", "email")]),
+        ("jane at example dot com dot thanks", [("jane at example dot com", "email")]),
+        ("call 555 zero one zero 9999 now", [("555 zero one zero 9999", "phone")]),
+        ("call 555 010 9999 one of these days", []),
+        ("ｊane@example.com", [("ｊane@example.com", "email")]),
+        ("item at page dot matrix", []),
+        ("We looked at this.It was fine. Find more at example.com or visit us at example dot com.", []),
         ("plain a@example.com at example dot", []),
     ],
 )
@@ -72,7 +102,7 @@ def test_disguised_identifiers(text, want):
 
 
 def test_long_runs_take_linear_time():
-    for run in ("a" * 300_000, "1" * 300_000, "@" * 300_000, "a@" * 100_000, "at dot " * 40_000, "five " * 40_000, "+1" * 100_000):
+    for run in ("a" * 300_000, "1" * 300_000, "@" * 300_000, "a@" * 100_000, "at dot " * 40_000, "five " * 40_000, "+1" * 100_000, "1 " * 100_000, "a.b at " * 40_000, "a @ " * 50_000):
         find_disguised(run, find_plain(run))
 
 
@@ -90,6 +120,32 @@ def test_rare_disguises_are_found_without_other_hints(text, want):
     assert find_disguised(text, find_plain(text)) == [want]
 
 
+def plain_by_patterns(text):
+    """Plain identifiers as the patterns state them, without any shortcut."""
+    found = [(*m.span(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
+        found += [(*m.span(), "ip")] if all(int(part) <= 255 for part in m[0].split(".")) else []
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = [int(x) for x in m[0] if x.isdigit()][::-1]
+        total = sum(digits[::2]) + sum(2 * x - 9 * (x > 4) for x in digits[1::2])
+        found += [(*m.span(), "card")] if 14 <= len(digits) <= 19 and total % 10 == 0 else []
+    for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text):
+        found += [(*m.span(), "phone")] if 10 <= sum(x.isdigit() for x in m[0]) <= 15 else []
+    return sorted(found, key=lambda x: (x[0], personal_data.KINDS.index(x[2])))
+
+
+def test_plain_identifiers_are_those_of_the_patterns():
+    draw = random.Random(5)
+    pieces = ["@", ".", "+", "-", " ", "(", ")", "a", "b.c", "é", "１", "\n", "0", "12", "255", "256", "4111", "1111", "x@y.z", "10.0.0.1", "4111 1111-11111111"]
+    kinds = Counter()
+    for _ in range(20_000):
+        text = "".join(draw.choices(pieces, k=draw.randint(1, 25)))
+        found = find_plain(text)
+        assert found == plain_by_patterns(text), text
+        kinds.update(kind for *_, kind in found)
+    assert min(kinds[kind] for kind in personal_data.KINDS) > 100
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = odd_documents(spark)
     found = personal_data.find_personal_data(docs)

@@ -38,24 +38,37 @@ LOOKALIKES = dict(
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
 _DIGIT = f"(?:{'|'.join(DIGIT_WORDS)}|oh)"
-# Three or more digits in a row of which one is spelled, perhaps after "plus".
-_SPELLED = re.compile(rf"(?i)(?:\bplus[ -]+)?\b(?:{_DIGIT}|[0-9])(?:[ -]+(?:{_DIGIT}|[0-9])){{2,}}\b")
+# Three or more digits or groups of digits in a row, some of them spelled, perhaps after "plus".
+_SPELLED = re.compile(rf"(?i)(?:\bplus[ -]+)?\b(?:{_DIGIT}|[0-9]+)(?:[ -]+(?:{_DIGIT}|[0-9]+)){{2,}}\b")
+# Beside groups as in "555 zero one zero 9999", so many digits must be spelled: fewer may belong to the sentence.
+_SPELLED_BESIDE_GROUPS = 3
 # The second and third digit of such a row, which are quicker to look for.
 _DIGITS_INSIDE = re.compile(rf"(?i)[ -](?:{_DIGIT}|[0-9])[ -]+(?:{_DIGIT}|[0-9])")
-_SPELLED_PART = re.compile(rf"(?i)plus|{_DIGIT}|[0-9]|[ -]+")
+_SPELLED_PART = re.compile(rf"(?i)plus|{_DIGIT}|[ -]+")
 _OPEN, _CLOSE = r"[\[({<]\s*", r"\s*[\])}>]"
 _AT = rf"(?:\s*{_OPEN}(?:at|@){_CLOSE}\s*|\s+at\s+|\s+@\s*|@\s+)"
 _DOT = rf"(?:\s*{_OPEN}(?:dot|\.){_CLOSE}\s*|\s+dot\s+)"
-_NAME = r"[A-Za-z0-9%+_-]+"
-# An address with a disguised sign. A bare "at" needs a disguised dot after it, as in "me at home dot org".
+_NAME, _LABEL = r"[A-Za-z0-9%+_-]+", r"[A-Za-z0-9-]+"
+# How addresses end: common endings, or a country's two letters in the same case (unlike the "It" of a new sentence).
+ENDINGS = ("com", "org", "net", "edu", "gov", "mil", "int", "info", "biz", "name", "pro", "app", "dev", "online", "site", "shop")
+_ENDING = rf"(?:{'|'.join(ENDINGS)}|(?-i:[a-z]{{2}}|[A-Z]{{2}}))(?![A-Za-z0-9-])"
+# Words that stand before "at" where a site follows and not the rest of an address, as in "visit us at".
+WORDS_BEFORE_SITES = (
+    ["me", "you", "him", "her", "it", "us", "them", "this", "that", "these", "those", "all", "more", "one"]
+    + ["is", "are", "was", "were", "be", "been", "am", "look", "looked", "looking", "see", "read", "here", "now", "today"]
+    + ["available", "online", "found", "posted", "published", "hosted", "listed", "sold", "free", "only", "out", "up"]
+    + ["website", "site", "page", "pages", "blog", "store", "shop", "work", "works", "working", "and", "or"]
+)
+# An address with a disguised sign. Unless "at" stands in brackets, its ending must be a usual one.
 _DISGUISED_ADDRESS = re.compile(
-    rf"(?i)(?<![A-Za-z0-9._%+-]){_NAME}(?:(?:\.|{_DOT}){_NAME}){{0,4}}(?:"
-    rf"(?:{_AT}|@)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){{0,4}}{_DOT}[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+){{0,3}}"
-    rf"|\s*{_OPEN}(?:at|@){_CLOSE}\s*[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+    rf"(?i)(?<![A-Za-z0-9._%+-])(?!(?:{'|'.join(WORDS_BEFORE_SITES)})\s+at\s){_NAME}(?:(?:\.|{_DOT}){_NAME}){{0,4}}(?:"
+    rf"(?:{_AT}|@){_LABEL}(?:\.{_LABEL}){{0,4}}{_DOT}(?:{_LABEL}(?:\.|{_DOT})){{0,3}}{_ENDING}"
+    rf"|\s*{_OPEN}(?:at|@){_CLOSE}\s*{_LABEL}(?:\.{_LABEL})+"
+    rf"|(?:\s+at\s+|\s+@\s*|@\s+)(?:{_LABEL}\.){{1,5}}{_ENDING})"
 )
 _SIGNS = re.compile(rf"(?i)(?P<at>{_AT})|(?P<dot>{_DOT})")
-# What every text with a disguised sign has: a bare "dot", or a sign in brackets.
-_MARKS = re.compile(rf"(?i)dot|{_OPEN}(?:at|@|\.){_CLOSE}")
+# What every text with a disguised sign has: a bare "dot", a sign in brackets, a lone @, or "at" before a name with a full stop.
+_MARKS = re.compile(rf"(?i)dot|{_OPEN}(?:at|@|\.){_CLOSE}|\s@|@\s|\sat\s+{_LABEL}\.[a-z0-9-]")
 
 
 def _digits(text: str) -> str:
@@ -132,7 +145,8 @@ class Tape:
 def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
     changes = []
     for run in _SPELLED.finditer(text):
-        if not re.search("(?i)[a-z]", run.group()):
+        spelled = len(re.findall(f"(?i){_DIGIT}", run.group()))
+        if spelled < (_SPELLED_BESIDE_GROUPS if re.search("[0-9]{2}", run.group()) else 1):
             continue
         for part in _SPELLED_PART.finditer(text, *run.span()):
             word = part.group().lower()
@@ -150,7 +164,11 @@ def _disguised_signs(text: str) -> list[tuple[int, int, str]]:
 
 
 def find_disguised(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Identifiers that only the normalised text shows, by their place in the source."""
+    """Identifiers that only the normalised text shows, by their place in the source.
+
+    Where a part of an address is plain, as in one that begins with a lookalike letter,
+    the whole address is found too. Other finds that overlap plain ones are left out.
+    """
     lookalike = not text.isascii() and (ascii_text := text.translate(_TO_ASCII)) != text
     current = ascii_text if lookalike else text
     spelled = _spelled_digits(current) if _DIGITS_INSIDE.search(current) else []
@@ -169,7 +187,12 @@ def find_disguised(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[i
         start, end = tape.starts[match.start()], tape.ends[match.end() - 1]
         if re.search("(?i)[a-z]{3}", text[start:end]):
             found.append((start, end, "phone"))
-    return [x for x in dict.fromkeys(found) if not any(x[0] < end and start < x[1] for start, end, _ in plain)]
+
+    def is_new(start: int, end: int, kind: str) -> bool:
+        parts = [x for x in plain if start < x[1] and x[0] < end]
+        return all(kind == x[2] == "email" and start <= x[0] and x[1] <= end and (start, end) != x[:2] for x in parts)
+
+    return [x for x in dict.fromkeys(found) if is_new(*x)]
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
