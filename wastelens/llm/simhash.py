@@ -31,8 +31,8 @@ PIVOTS = np.array([xxhash.xxh64_intdigest(str(n), SEED) for n in range(16)], np.
 GROUP = 20_000
 # Groups up to this size are compared pair by pair, all at once.
 SMALL_GROUP = 32
-# Tasks that share the fingerprints of a component.
-TASKS = 64
+# A component with more than this part of all linked fingerprints is large. So there are never more large ones.
+LARGE_PART = 1000
 
 
 def _shingle_hashes(text: str, shingle: int) -> np.ndarray:
@@ -183,10 +183,13 @@ def near_duplicates(
     values = found.groupBy("fingerprint").agg(F.min(id_column).alias("least")).checkpoint()
     roots = connected_components(near_links(values.select("fingerprint"), distance))
     values = values.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    # A component may hold a large part of all fingerprints, so its smallest id is handed to several tasks.
-    linked = values.where("root IS NOT NULL").withColumn("task", F.pmod(F.xxhash64("fingerprint"), F.lit(TASKS)))
-    groups = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = groups.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(TASKS - 1))))
-    linked = linked.join(groups, ["root", "task"]).select("fingerprint", "component_id")
+    linked = values.where("root IS NOT NULL")
+    groups = linked.groupBy("root").agg(F.min("least").alias("component_id"), F.count("*").alias("n")).checkpoint()
+    limit = (groups.agg(F.sum("n")).first()[0] or 0) // LARGE_PART
+    # The few large components are known to every task, so that none gathers all fingerprints of one.
+    large, small = groups.where(F.col("n") > limit), groups.where(F.col("n") <= limit)
+    rest = linked.join(F.broadcast(large), "root", "left_anti").join(small, "root")
+    linked = linked.join(F.broadcast(large), "root").select("fingerprint", "component_id")
+    linked = linked.union(rest.select("fingerprint", "component_id"))
     alone = values.where("root IS NULL").select("fingerprint", F.col("least").alias("component_id"))
     return found.join(linked.union(alone), "fingerprint").select(id_column, "fingerprint", "component_id")
