@@ -213,6 +213,25 @@ def test_counts_match_brute_force_and_context_helps(spark, monkeypatch):
     assert score > base
 
 
+def test_context_tells_apart_words_of_one_class(spark):
+    draw = random.Random(5)
+
+    def made_up_text() -> str:
+        """Twenty words that always follow each other in the same order, from any of them on."""
+        start = draw.randrange(20)
+        return " ".join(f"w{(start + i) % 20}" for i in range(40))
+
+    model = language_model.train(documents(spark, [made_up_text() for _ in range(2000)]))
+    counts = model.vocabulary.group_counts
+    # With the end of texts, 21 tokens: all in the first class.
+    assert (counts[: language_model.WIDTH] > 0).sum() == 21 and counts[language_model.WIDTH :].sum() == 0
+    found = language_model.score(documents(spark, [made_up_text() for _ in range(20)]), model).collect()
+    by_counts = math.log10(1 / 20)
+    assert all(row.score / row.n_tokens > by_counts / 4 for row in found)
+    shuffled = documents(spark, [" ".join(draw.sample(made_up_text().split(), 40)) for _ in range(20)])
+    assert max(row.score for row in language_model.score(shuffled, model).collect()) < min(row.score for row in found)
+
+
 def test_language_model_of_no_documents(spark):
     docs = documents(spark, [])
     model = language_model.train(docs)

@@ -1,13 +1,15 @@
 """Scoring texts with a maximum-entropy language model over hashed features.
 
-The chance of a word is that of its class after the words before it, times that of
-the word within its class. Frequent words are classes of their own; the others are
-grouped by their endings. A softmax over the classes sums weights of three hashed
-features: the word before, the word before that one, and both together. Within a class,
-words are as likely as they are frequent in all training texts.
+Words are sorted into groups, and groups into classes. Frequent words are groups of their
+own; the others are grouped by their endings. The chance of a word is that of its class
+after the words before it, times that of its group within the class after the same words,
+times the word's share of its group in all training texts. Both choices are a softmax that
+sums weights of three hashed features: the word before, the word before that one, and both
+together.
 
 Each task trains on its own texts, from the weights of the round before, and the results
-are averaged by how often each task met a feature.
+are averaged by how often each task met a feature. The weights have a fixed size, as every
+task holds them; the table of word counts grows with the texts and is joined to them.
 """
 
 from __future__ import annotations
@@ -29,13 +31,16 @@ from wastelens.llm.tokens import share
 
 # The token after each text's last word; white space can't be a word.
 END = "\n"
-# Most frequent words: the first have classes of their own, all are known to every task.
-OWN_CLASSES = 48
+# Classes, and groups in each of them.
+WIDTH = 32
+ENDINGS = 256
+OWN_GROUPS = WIDTH * WIDTH - ENDINGS
+# Most frequent words: all are known to every task, the first also as features.
 FREQUENT_WORDS = 1 << 18
-ENDINGS = 16
-CLASSES = OWN_CLASSES + ENDINGS
-BUCKETS = 1 << 14
-BATCH = 4096
+FEATURE_WORDS = 1 << 14
+# Weights of each kind of feature, at most 2^16.
+BUCKETS = 1 << 15
+BATCH = 8192
 ROUNDS = 1
 RATE = 0.2
 # Squared slope that a feature starts with, so that its first texts don't decide alone.
@@ -51,62 +56,92 @@ def _ending_hashes(words: pa.Array, length: int) -> np.ndarray:
 
 @dataclass
 class Vocabulary:
-    """Frequent `words` with their `counts`, and for each class its words and their total count."""
+    """Frequent `words` with their `counts`, and for each group its words and their total count."""
 
     words: pa.Array
     counts: np.ndarray
-    class_words: np.ndarray
-    class_counts: np.ndarray
+    group_words: np.ndarray
+    group_counts: np.ndarray
 
     @property
     def tokens(self) -> int:
-        return int(self.class_counts.sum())
+        return int(self.group_counts.sum())
 
     @property
     def distinct(self) -> int:
-        return int(self.class_words.sum())
+        return int(self.group_words.sum())
+
+    def bias(self) -> np.ndarray:
+        """Log share of every class in all tokens (row 0), and of every group in its class."""
+        groups = self.group_counts.reshape(WIDTH, WIDTH) + 0.1
+        counts = np.vstack([groups.sum(axis=1), groups])
+        return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 def _stream(texts: pa.Array, vocabulary: Vocabulary):
-    """All tokens of a block: places in the vocabulary (-1: not frequent), classes, feature
-    buckets, and the words with each token's number in them."""
+    """All tokens of a block: places in the vocabulary (-1: not frequent), groups, the two words
+    before each as numbers, and the distinct words with each token's number in them."""
     words, codes, sizes = split_words(pc.ascii_lower(texts))
     words = pa.concat_arrays([words, pa.array([END])])
     ends = np.cumsum(sizes)
     codes = np.insert(codes, ends, len(words) - 1)
     starts = ends - sizes + np.arange(len(sizes))
     place = pc.fill_null(pc.index_in(words, value_set=vocabulary.words), -1).to_numpy()
-    rare = OWN_CLASSES + _ending_hashes(words, 2) % ENDINGS
-    classes = np.where((place >= 0) & (place < OWN_CLASSES), place, rare)[codes]
+    rare = OWN_GROUPS + _ending_hashes(words, 2) % ENDINGS
+    groups = np.where((place >= 0) & (place < OWN_GROUPS), place, rare)[codes]
     # What a word is to the words after it: itself if frequent, else its ending. 0 stands before a text.
-    context = np.where((place >= 0) & (place < BUCKETS), place + 1, BUCKETS + 1 + _ending_hashes(words, 3) % BUCKETS)[codes]
+    ending = FEATURE_WORDS + 1 + _ending_hashes(words, 3) % FEATURE_WORDS
+    context = np.where((place >= 0) & (place < FEATURE_WORDS), place + 1, ending)[codes]
     before = np.concatenate([[0], context[:-1]])
     before[starts] = 0
     earlier = np.concatenate([[0], before[:-1]])
     earlier[starts] = 0
-    features = np.stack([before * 0x9E3779B1, earlier * 0x85EBCA77 + 1, before * 0xC2B2AE3D + earlier * 0x27D4EB2F + 2])
-    features = (features ^ features >> 15) % BUCKETS
-    return place[codes], classes, features, words, codes, sizes + 1
-
+    return place[codes], groups, before, earlier, words, codes, sizes + 1
 
-def _chances(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log probability of every class after each context."""
-    scores = weights[features[0]] + weights[features[1]] + weights[features[2]] + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
+def _choices(groups: np.ndarray, before: np.ndarray, earlier: np.ndarray):
+    """The two choices that lead to each token's group: its class, then its place in the class.
 
-def _learn(weights: np.ndarray, bias: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """One gradient step on a batch of tokens, with a rate that falls for features seen often."""
-    slopes = -np.exp(_chances(weights, bias, features))
-    slopes[np.arange(len(classes)), classes] += 1
-    for feature in features:
-        order = np.argsort(feature, kind="stable")
-        first = np.flatnonzero(np.diff(feature[order], prepend=-1))
-        met = feature[order[first]]
-        step = np.add.reduceat(slopes[order], first, axis=0)
-        squares[met] += np.square(step).mean(axis=1)
-        weights[met] += RATE / np.sqrt(squares[met])[:, None] * step
+    Yields the row of the bias, the feature buckets and what was chosen.
+    """
+    classes = groups // WIDTH
+    words = np.stack([before * 0x9E3779B1, earlier * 0x85EBCA77, before * 0xC2B2AE3D + earlier * 0x27D4EB2F])
+    for row, chosen in (np.zeros_like(classes), classes), (classes + 1, groups % WIDTH):
+        mixed = words + row * 0x632BE5AB
+        mixed = (mixed ^ mixed >> 15) * 0x2C1B3C6D
+        # Numbers of 16 bits sort several times faster than longer ones.
+        yield row, (mixed >> 20 & BUCKETS - 1).astype(np.uint16), chosen
+
+
+def _scores(weights: np.ndarray, bias: np.ndarray, row: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The score of every option; its exponential is in proportion to the option's chance."""
+    scores = bias.take(row, axis=0)
+    for table, feature in zip(weights, features, strict=True):
+        scores += table.take(feature, axis=0)
+    return np.clip(scores, -60, 60, out=scores)
+
+
+class Learner:
+    """Weights of the three kinds of features, and how often (`met`) and how steeply each was changed."""
+
+    def __init__(self, weights: np.ndarray, bias: np.ndarray):
+        self.weights, self.bias = weights.copy(), bias
+        self.squares = np.full(weights.shape[:2], DAMPING, np.float32)
+        self.met = np.zeros(weights.shape[:2], np.int64)
+
+    def learn(self, row: np.ndarray, features: np.ndarray, chosen: np.ndarray) -> None:
+        """One gradient step on a batch of choices, with a rate that falls for features seen often."""
+        slopes = np.exp(_scores(self.weights, self.bias, row, features))
+        slopes *= -1 / slopes.sum(axis=1, keepdims=True)
+        slopes[np.arange(len(chosen)), chosen] += 1
+        for weights, squares, met, feature in zip(self.weights, self.squares, self.met, features, strict=True):
+            order = np.argsort(feature, kind="stable")
+            first = np.flatnonzero(np.diff(feature[order].astype(np.int32), prepend=-1))
+            found = feature[order[first]]
+            step = np.add.reduceat(slopes.take(order, axis=0), first, axis=0)
+            squares[found] += np.einsum("ij,ij->i", step, step) / (2 * WIDTH)
+            weights[found] += RATE / np.sqrt(squares[found])[:, None] * step
+            met[found] += np.diff(first, append=len(order))
 
 
 @dataclass
@@ -117,14 +152,6 @@ class LanguageModel:
     weights: np.ndarray
     counts: DataFrame
 
-    @property
-    def bias(self) -> np.ndarray:
-        return _bias(self.vocabulary)
-
-
-def _bias(vocabulary: Vocabulary) -> np.ndarray:
-    return np.log((vocabulary.class_counts + 1) / (vocabulary.tokens + CLASSES)).astype(np.float32)
-
 
 def _count_words(texts: DataFrame) -> tuple[Vocabulary, DataFrame]:
     def count(batches) -> Iterator[pa.RecordBatch]:
@@ -141,15 +168,15 @@ def _count_words(texts: DataFrame) -> tuple[Vocabulary, DataFrame]:
     counts = counts.groupBy("word", "ending").agg(F.sum("n").alias("n")).checkpoint()
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().combine_chunks()
     endings = counts.groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n")).toPandas()
-    class_words, class_counts = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-    class_words[OWN_CLASSES + endings["ending"]] = endings["words"]
-    class_counts[OWN_CLASSES + endings["ending"]] = endings["n"]
-    own = frequent.slice(0, OWN_CLASSES)
+    group_words, group_counts = np.zeros((2, OWN_GROUPS + ENDINGS), np.int64)
+    group_words[OWN_GROUPS + endings["ending"]] = endings["words"]
+    group_counts[OWN_GROUPS + endings["ending"]] = endings["n"]
+    own = frequent.slice(0, OWN_GROUPS)
     for place, (ending, n) in enumerate(zip(own["ending"].to_pylist(), own["n"].to_pylist(), strict=True)):
-        class_words[[place, OWN_CLASSES + ending]] += [1, -1]
-        class_counts[[place, OWN_CLASSES + ending]] += [n, -n]
+        group_words[[place, OWN_GROUPS + ending]] += [1, -1]
+        group_counts[[place, OWN_GROUPS + ending]] += [n, -n]
     words = frequent["word"].combine_chunks() if len(frequent) else pa.array([], pa.string())
-    vocabulary = Vocabulary(words.cast(pa.string()), frequent["n"].to_numpy(), class_words, class_counts)
+    vocabulary = Vocabulary(words.cast(pa.string()), frequent["n"].to_numpy(), group_words, group_counts)
     return vocabulary, counts.select(F.xxhash64("word").alias("hash"), "n")
 
 
@@ -157,34 +184,37 @@ def train(docs: DataFrame, rounds: int = ROUNDS, text_column: str = "text") -> L
     """Learn from every whole text of `docs`; null texts count as empty ones."""
     texts = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     vocabulary, counts = _count_words(texts)
-    weights = np.zeros((BUCKETS, CLASSES), np.float32)
+    weights = np.zeros((3, BUCKETS, WIDTH), np.float32)
     for _ in range(rounds):
         shared = share(docs.sparkSession, (vocabulary, weights))
 
         def learn(batches, shared=shared):
             vocabulary, start = shared.value
-            weights, bias = start.copy(), _bias(vocabulary)
-            squares, met = np.full(BUCKETS, DAMPING, np.float32), np.zeros(BUCKETS, np.int64)
+            learner = Learner(start, vocabulary.bias())
             for block in text_blocks(batches):
-                _, classes, features, *_ = _stream(block.column("text"), vocabulary)
-                for at in range(0, len(classes), BATCH):
-                    _learn(weights, bias, squares, features[:, at : at + BATCH], classes[at : at + BATCH])
-                met += np.bincount(features.reshape(-1), minlength=BUCKETS)
-            if met.any():
-                weights *= met[:, None]
-                yield pa.RecordBatch.from_pylist([{"sums": weights.tobytes(), "met": met.tobytes()}])
+                _, groups, before, earlier, *_ = _stream(block.column("text"), vocabulary)
+                for at in range(0, len(groups), BATCH):
+                    part = slice(at, at + BATCH)
+                    for choice in _choices(groups[part], before[part], earlier[part]):
+                        learner.learn(*choice)
+            if learner.met.any():
+                sums = learner.weights * learner.met[:, :, None].astype(np.float32)
+                yield pa.RecordBatch.from_pylist([{"sums": sums.tobytes(), "met": learner.met.tobytes()}])
 
         def add(x, y):
             return x[0] + y[0], x[1] + y[1]
 
         parts = texts.mapInArrow(learn, "sums binary, met binary").rdd.map(
-            lambda row: (np.frombuffer(row.sums, np.float32).reshape(BUCKETS, CLASSES), np.frombuffer(row.met, np.int64))
+            lambda row: (
+                np.frombuffer(row.sums, np.float32).reshape(3, BUCKETS, WIDTH),
+                np.frombuffer(row.met, np.int64).reshape(3, BUCKETS),
+            )
         )
-        nothing = (np.zeros_like(weights), np.zeros(BUCKETS, np.int64))
+        nothing = (np.zeros_like(weights), np.zeros((3, BUCKETS), np.int64))
         # Each level adds up four partial sums or so, until a handful is left for the driver.
         levels = max(2, math.ceil(math.log(max(1, parts.getNumPartitions()), 4)))
         sums, met = parts.treeAggregate(nothing, add, add, levels)
-        weights = (sums / np.maximum(met, 1)[:, None]).astype(np.float32)
+        weights = (sums / np.maximum(met, 1)[:, :, None]).astype(np.float32)
     return LanguageModel(vocabulary, weights, counts)
 
 
@@ -201,16 +231,17 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
 
     def judge(batches):
         vocabulary, weights = shared.value
-        bias, row = _bias(vocabulary), TaskContext.get().partitionId() << 40
+        bias, row = vocabulary.bias(), TaskContext.get().partitionId() << 40
         log_counts = np.append(np.log10(vocabulary.counts + 1.0), 0)
-        log_sizes = np.log10(vocabulary.class_counts + vocabulary.class_words + 1.0)
+        log_sizes = np.log10(vocabulary.group_counts + vocabulary.group_words + 1.0)
         for block in text_blocks(batches):
-            place, classes, features, words, codes, sizes = _stream(block.column("text"), vocabulary)
-            chances = np.empty(len(classes))
-            for at in range(0, len(classes), BATCH):
+            place, groups, before, earlier, words, codes, sizes = _stream(block.column("text"), vocabulary)
+            chances = np.zeros(len(groups))
+            for at in range(0, len(groups), BATCH):
                 part = slice(at, at + BATCH)
-                found = _chances(weights, bias, features[:, part])
-                chances[part] = found[np.arange(len(found)), classes[part]]
+                for rows, features, chosen in _choices(groups[part], before[part], earlier[part]):
+                    scores = _scores(weights, bias, rows, features)
+                    chances[part] += scores[np.arange(len(chosen)), chosen] - np.log(np.exp(scores).sum(axis=1))
             starts = np.cumsum(sizes) - sizes
             text = np.repeat(np.arange(len(sizes)), sizes)
             # Other words are looked up in the table of all counts: once for each text with them.
@@ -224,7 +255,7 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
                 sizes,
                 np.add.reduceat((place >= 0).astype(np.int64), starts),
                 np.add.reduceat(log_counts[place], starts),
-                np.add.reduceat(chances / np.log(10) - log_sizes[classes], starts),
+                np.add.reduceat(chances / np.log(10) - log_sizes[groups], starts),
                 pa.ListArray.from_arrays(offsets, pa.array(hashes)),
                 pa.ListArray.from_arrays(offsets, pa.array(times)),
             ]
