@@ -42,6 +42,8 @@ FEATURE_WORDS = 1 << 14
 BUCKETS = 1 << 15
 BATCH = 8192
 ROUNDS = 1
+# A task learns from at least about so many tokens, as each one passes on a whole set of weights.
+TASK_TOKENS = 2_000_000
 RATE = 0.2
 # Squared slope that a feature starts with, so that its first texts don't decide alone.
 DAMPING = 3.0
@@ -204,7 +206,8 @@ def train(docs: DataFrame, rounds: int = ROUNDS, text_column: str = "text") -> L
         def add(x, y):
             return x[0] + y[0], x[1] + y[1]
 
-        parts = texts.mapInArrow(learn, "sums binary, met binary").rdd.map(
+        tasks = math.ceil((vocabulary.tokens + 1) / TASK_TOKENS)
+        parts = texts.coalesce(tasks).mapInArrow(learn, "sums binary, met binary").rdd.map(
             lambda row: (
                 np.frombuffer(row.sums, np.float32).reshape(3, BUCKETS, WIDTH),
                 np.frombuffer(row.met, np.int64).reshape(3, BUCKETS),
