@@ -1,6 +1,8 @@
+import glob
 import random
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_documents, texts
@@ -65,6 +67,17 @@ def test_large_segments_with_many_words(spark, scratch):
         assert found[number].n_hit == 40 * (1 + (number % 10 == 0))
 
 
+def test_a_large_index_is_stored_in_small_row_groups(spark, scratch):
+    # Made-up words, 500,000 different ones in each document.
+    words = F.transform(F.sequence(F.lit(1), F.lit(500_000)), lambda n: F.hex(n * (F.col("id") + 7)))
+    docs = spark.range(0, 4, 1, 1).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    write_index(docs, f"{scratch}/index")
+    files = [pq.ParquetFile(path).metadata for path in glob.glob(f"{scratch}/index/*.parquet")]
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    assert len(groups) > 1
+    assert max(group.total_byte_size for group in groups) < 20_000_000
+
+
 def test_near_matches_allow_small_changes(spark, scratch):
     item = "the quick brown fox jumps over the lazy dog near a quiet river bank today"
     changed = item.replace("fox jumps", "fox often jumps")

@@ -72,7 +72,9 @@ def write_index(docs: DataFrame, path: str, id_column: str = "doc_id", text_colu
             )
             segment += 1
 
-    texts.mapInArrow(index, columns).write.option("compression", "zstd").parquet(path)
+    # A segment takes some megabytes, and Spark reads up to 4,096 rows of a row group at once.
+    writer = texts.mapInArrow(index, columns).write.option("parquet.block.row.count.limit", 1)
+    writer.option("compression", "zstd").parquet(path)
 
 
 def _phrases(items: list[tuple[str, str]], window: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
