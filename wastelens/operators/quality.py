@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wastelens.functions.timestamps import parse_record_timestamp
+from wastelens.operators.sizing import DEFAULT_BROADCAST_MAX_BYTES, broadcast_if_small
 from wastelens.schema import CUSTOMER_MEAL_DISPOSAL, POST_CONSUMER, PRE_CONSUMER, PREPARED_MEAL, RECORD_COLUMNS
 
 _TEXT_LABELS = ("recordedBy", "foodCategory", "wasteType", "lossReason")
@@ -113,11 +114,16 @@ def duplicate_records_report(records: DataFrame) -> DataFrame:
     hash occurs more than once, which includes every true repeat, are then
     grouped exactly by their seven values. A hash collision can only add
     candidates, never lose or merge records, so the result is exact.
+
+    The repeated hashes go to every task, so that other rows need no shuffle, unless
+    they take more than the usual size of a broadcast table.
     """
     hashed = records.select(*RECORD_COLUMNS, _row_hash().alias("row_hash"))
     repeated_hashes = (
         hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("row_hash")
     )
+    # A hash has 8 bytes.
+    repeated_hashes = broadcast_if_small(repeated_hashes, max_rows=DEFAULT_BROADCAST_MAX_BYTES // 8)
     return (
         hashed.join(repeated_hashes, "row_hash", "left_semi")
         .groupBy(*RECORD_COLUMNS)
