@@ -7,6 +7,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from wastelens import jobs
 from wastelens.operators import recordings, spellings
@@ -116,3 +117,10 @@ def test_misspelt_labels_are_those_of_brute_force(spark):
     assert {tuple(row) for row in found.collect()} == want
     assert len(want) > 100
     assert spellings.misspelt_labels(spark.createDataFrame([], RECORD_SCHEMA)).count() == 0
+
+
+def test_few_records_are_looked_at_in_two_spans(spark):
+    rows = spark.range(0, 72_000, 10).select(F.timestamp_seconds("id").alias("recordedAt"))
+    spans, own = recordings._in_spans(rows, 600)
+    assert spans.where(F.col("span") == own).count() == 7_200
+    assert spans.where(F.col("span") == own + 1).count() == 600

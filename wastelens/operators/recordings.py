@@ -22,6 +22,15 @@ def _timed(records: DataFrame, *columns: str) -> DataFrame:
     return rows.where("recordedAt IS NOT NULL")
 
 
+def _in_spans(rows: DataFrame, look_back: int) -> tuple[DataFrame, F.Column]:
+    """Append `span`, the number of a row's span of time, and tell how that follows from recordedAt.
+
+    A span takes twelve times `look_back` seconds. Rows of its last `look_back` seconds are in the next one too.
+    """
+    span, following = (F.floor((F.unix_seconds("recordedAt") + ahead) / (12 * look_back)) for ahead in (0, look_back))
+    return rows.withColumn("span", F.explode(F.array_distinct(F.array(span, following)))), span
+
+
 def double_entries(records: DataFrame, within_minutes: int = 10) -> DataFrame:
     """Records that repeat what somebody else recorded in the same store shortly before.
 
@@ -29,20 +38,19 @@ def double_entries(records: DataFrame, within_minutes: int = 10) -> DataFrame:
     and the names differ beyond case and spaces around them. Each such record comes with the last one it repeats.
     Rows equal in all of these values count once; rows with a null or an invalid timestamp take no part.
 
-    Records meet in spans of `within_minutes`, each with the span before it for a look back, so
-    that a busy store's commonest disposal is spread over as many groups as it has spans.
+    Records meet in spans of twelve times `within_minutes`, so that a busy store's commonest disposal is
+    spread over as many groups as it has spans. The last records of a span are in the next one too, for a look back.
     """
     if within_minutes <= 0:
         raise ValueError("within_minutes must be positive")
     what = ["storeId", "foodCategory", "quantity"]
     rows = _timed(records.dropna(subset=[*what, "recordedBy"]), *what, "recordedBy").distinct()
-    span = F.floor(F.unix_seconds("recordedAt") / (60 * within_minutes))
-    rows = rows.withColumns({"person": F.lower(F.trim("recordedBy")), "span": F.explode(F.array(span, span + 1))})
+    rows, span = _in_spans(rows, 60 * within_minutes)
     in_order = Window.partitionBy(*what, "span").orderBy("recordedAt", "recordedBy")
-    before = F.lag(F.struct("person", "recordedBy", "recordedAt")).over(in_order)
+    rows = rows.withColumn("before", F.lag(F.struct("recordedBy", "recordedAt")).over(in_order))
     # Where another person takes over, the record before is the last of somebody else, and stays so until the next change.
-    rows = rows.withColumn("before", before)
-    taken_over = F.when(~F.col("before")["person"].eqNullSafe(F.col("person")), F.struct("before"))
+    person, person_before = (F.lower(F.trim(name)) for name in (F.col("recordedBy"), F.col("before")["recordedBy"]))
+    taken_over = F.when(~person_before.eqNullSafe(person), F.struct("before"))
     rows = rows.withColumn("earlier", F.last(taken_over, ignorenulls=True).over(in_order)["before"])
     gap = F.unix_seconds("recordedAt") - F.unix_seconds(F.col("earlier")["recordedAt"])
     return rows.where((F.col("span") == span) & (gap <= 60 * within_minutes)).select(
