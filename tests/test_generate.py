@@ -2,6 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from wastelens import jobs
 from wastelens.functions.timestamps import parse_record_timestamp
 from wastelens.operators.generate import generate_records
 from wastelens.schema import (
@@ -57,3 +58,15 @@ def test_uniform_shares(spark):
         assert all(abs(s - 1 / k) <= 0.01 for s in shares.values())
     months = {r["m"]: r["count"] / n for r in df.groupBy(F.substring("timestamp", 1, 2).alias("m")).count().collect()}
     assert len(months) == 12 and all(abs(s - 1 / 12) <= 0.01 for s in months.values())
+
+
+def test_mock_records_are_read_back_by_many_tasks(spark, scratch):
+    generate_records(spark, 3_000).write.parquet(f"{scratch}/waste_records.parquet")
+    try:
+        # Small files make blocks of their own size otherwise.
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        back = jobs.mock_records_job(spark, scratch)
+        assert back.rdd.getNumPartitions() > 1 or spark.sparkContext.defaultParallelism == 1
+        assert back.count() == 3_000
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
