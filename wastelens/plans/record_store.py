@@ -143,7 +143,14 @@ def _publish(spark: SparkSession, attempt: str, manifest: str) -> None:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    return parse_feed_lines(lines, with_period=True).dropDuplicates(["file_name", "line_no"])
+    """The records of all lines that aren't empty, one for each file name and line number.
+
+    Repeated lines are found by sorting. Spark would first sort all lines that a task reads; a
+    shuffle before that deals them out, so that each task sorts a small part, still unparsed.
+    """
+    key = ["file_name", "line_no"]
+    lines = lines.where(F.col("line") != "").select(*key, "line").repartition(*key)
+    return parse_feed_lines(lines.dropDuplicates(key), with_period=True)
 
 
 def _change(store: _Store, replaced: DataFrame, rows: DataFrame | None, stream: Entry | None = None) -> None:
