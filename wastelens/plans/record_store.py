@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -114,9 +116,12 @@ class _Store:
 
     def write(self, rows: DataFrame, target: int | None = None) -> list[Entry]:
         """Add data files, which don't count yet. Rows must be clustered by year and month."""
+        return self.write_in_order(rows.sortWithinPartitions("year", "month", "file_name", "line_no"), target)
+
+    def write_in_order(self, rows: DataFrame, target: int | None = None) -> list[Entry]:
+        """Add data files as `write` does, with the rows in the order in which they come."""
         name = uuid.uuid4().hex
-        ordered = rows.select(*STORE_SCHEMA.names).sortWithinPartitions("year", "month", "file_name", "line_no")
-        writer = ordered.write.mode("append").option("mapreduce.output.basename", name)
+        writer = rows.select(*STORE_SCHEMA.names).write.mode("append").option("mapreduce.output.basename", name)
         writer.partitionBy("year", "month").parquet(self.location)
         written = f"{self.root}/year=*/month=*/{name}-*"
         if not self.fs.globStatus(_hadoop_path(self.spark, written)[1]):
@@ -236,11 +241,29 @@ def compact_record_store(spark: SparkSession, store_dir: str, target_bytes: int
     same = rows["year"].eqNullSafe(periods["of_year"]) & rows["month"].eqNullSafe(periods["of_month"])
     part = F.xxhash64("file_name", F.floor(F.col("line_no") / _LINES_TOGETHER))
     number = F.col("first") + F.pmod(part, F.col("count")).cast("int")
-    # One task writes each file. There is one row for each month, so the periods always fit.
-    written = store.write(rows.join(F.broadcast(periods), same).repartitionById(first, number), target_bytes)
+    # There is one row for each month, so the periods always fit.
+    rows = rows.join(F.broadcast(periods), same).withColumn("number", number)
+    # One task writes each file, which has too many rows to sort at once. Many tasks sort small
+    # ranges of file names, and the file gets these one after the other.
+    order = ["number", "file_name", "line_no"]
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).repartitionById(first, "number")
+    with _one_month_a_task(spark):
+        written = store.write_in_order(rows, target_bytes)
     store.replace(merged, written)
 
 
+@contextmanager
+def _one_month_a_task(spark: SparkSession) -> Iterator[None]:
+    """Spark sorts rows by month before it writes them, unless a task may keep files open: here one is enough."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def unused_data_files(spark: SparkSession, store_dir: str) -> list[str]:
     """Data files that earlier versions or failed changes left behind, by their path within the store.
 
