@@ -103,7 +103,8 @@ class _Store:
     def files_holding(self, names: DataFrame) -> list[str]:
         """The data files with rows of the delivered files in `names`.
 
-        Rows are sorted by file name, so Parquet's statistics rule out most pages when few files are asked for.
+        Rows are sorted by file name, in a compacted file range by range, so Parquet's statistics rule out
+        most pages when few files are asked for.
         """
         current = [entry.path for entry in self.entries if entry.path]
         first, last = names.agg(F.min("file_name"), F.max("file_name")).first()
