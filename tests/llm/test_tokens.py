@@ -27,6 +27,12 @@ def test_words_give_the_ids_of_whole_texts(encoder):
     assert ids.tolist() == sum(want, [])
 
 
+def test_forms_of_a_word_are_encoded_once():
+    encoder = WordEncoder(tokenizer_definition())
+    encoder.encode(pa.array(["Émile tea, TEA", "émile. Tea émile, tea."]), 2)
+    assert set(encoder.cache) == {"émile", "tea", ",", ".", ""}
+
+
 def test_tokenizers_that_join_words_are_refused():
     with pytest.raises(ValueError):
         WordEncoder(tokenizer_definition(name="byte_bpe_50k.json"))
@@ -110,6 +116,18 @@ def test_a_match_counts_all_shared_tokens():
     assert [piece[0] for piece in pieces][:2] == [0, 3]
 
 
+def test_places_sort_like_their_numbers():
+    keys = np.random.default_rng(2).choice([0, 1, 127, 128, 255, 256, 1 << 40], (300, 3))
+    found = packing.places(list(keys.T))
+    assert keys[np.argsort(found, kind="stable")].tolist() == sorted(keys.tolist())
+
+
+def test_shards_end_where_their_share_of_the_tokens_does():
+    sample = packing.places([np.array([3, 0, 2, 1, 4])])
+    ends = packing.shard_ends(sample, np.array([1, 6, 1, 2, 2]), 2)
+    assert np.searchsorted(ends, sample).tolist() == [1, 0, 1, 1, 1]
+
+
 def test_related_documents_far_apart_share_a_sequence(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_TOKENS", 1 << 17)
     related = "volcano lava crater eruption ash magma"

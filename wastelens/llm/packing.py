@@ -9,6 +9,8 @@ What doesn't fit goes on in the next window, as its seed.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +30,8 @@ K1, B = 1.2, 0.75
 SHARD_TOKENS = 1 << 22
 # Terms that give a document its place in the order.
 TERMS = 4
+# Documents looked at for each shard to find where it ends.
+SAMPLED = 50
 
 
 def _entries(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,6 +68,22 @@ def leading_terms(ids: np.ndarray, sizes: np.ndarray, frequency: np.ndarray, doc
     return terms
 
 
+def places(keys: list[np.ndarray]) -> np.ndarray:
+    """One value for each row of the columns `keys`, which sorts like these whole numbers from 0 on."""
+    rows = np.column_stack(keys).astype(">i8", order="C")
+    return rows.view(f"S{rows.shape[1] * rows.itemsize}")[:, 0]
+
+
+def shard_ends(sample: np.ndarray, sizes: np.ndarray, shards: int) -> np.ndarray:
+    """The last place of each shard but the last one, so that shards hold about as many tokens.
+
+    `sample` has the places of some documents, `sizes` how many tokens these have.
+    """
+    order = np.argsort(sample)
+    tokens = np.cumsum(sizes[order])
+    return sample[order][np.searchsorted(tokens, tokens[-1:] * np.arange(1, shards) / shards)]
+
+
 class Bm25Index:
     """Inverted index of a shard: for each token, its documents with their BM25 weights."""
 
@@ -185,12 +205,15 @@ def pack_documents(
             ids = np.frombuffer(b"".join(block.column("ids").to_pylist()), kind)
             yield block, ids, pc.binary_length(block.column("ids")).to_numpy().astype(np.int64) // kind.itemsize
 
-    def order(batches):
+    # The row's number comes last, so that documents with the same terms can part.
+    key = [*(f"term{n}" for n in range(TERMS)), "row"]
+
+    def order(ends, batches):
         frequency, documents, mean = counts.value
         for block, ids, sizes in shards(batches):
-            terms = leading_terms(ids, sizes, frequency, documents, mean)
-            names = [f"term{n}" for n in range(TERMS)]
-            yield pa.RecordBatch.from_arrays([*block.columns, *map(pa.array, terms.T)], [*block.schema.names, *names])
+            keys = [*leading_terms(ids, sizes, frequency, documents, mean).T, block.column("row").to_numpy()]
+            columns = [block.column("id"), block.column("ids"), *keys, np.searchsorted(ends.value, places(keys))]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["id", "ids", *key, "shard"])
 
     def pack(batches):
         sequences = TaskContext.get().partitionId() << 40
@@ -217,12 +240,17 @@ def pack_documents(
     documents, total = int(frequency[end_id]), tasks.agg(F.sum("total")).first()[0] or 0
     counts = share(docs.sparkSession, (frequency, documents, total / max(documents, 1)))
     rows = written.where("ids IS NOT NULL").select("id", "row", "ids")
-    terms = [f"term{n} long" for n in range(TERMS)]
-    rows = rows.mapInArrow(order, output_schema(rows, "id", ", ".join(["row long, ids binary", *terms])))
-    # The row's number comes last, so that documents with the same terms can part.
-    key = [*(f"term{n}" for n in range(TERMS)), "row"]
-    # Ranges come from a sample. Of half a shard on average, few are over its limit.
-    rows = rows.repartitionByRange(1 + 2 * total // SHARD_TOKENS, *key).sortWithinPartitions(*key)
+    ordered = output_schema(rows, "id", ", ".join(["ids binary", *(f"{name} long" for name in key), "shard long"]))
+    # Of half a shard on average, few are over its limit.
+    number, ends = 1 + 2 * total // SHARD_TOKENS, np.empty(0, "S")
+    if number > 1:
+        # Where shards end is found from a sample, so that all other documents are ordered only once.
+        sample = rows.sample(min(1.0, SAMPLED * number / documents), seed=1)
+        sample = sample.mapInArrow(partial(order, share(docs.sparkSession, ends)), ordered)
+        sample = sample.select(*key, F.octet_length("ids").alias("size")).toArrow()
+        ends = shard_ends(places([sample[name].to_numpy() for name in key]), sample["size"].to_numpy(), number)
+    rows = rows.mapInArrow(partial(order, share(docs.sparkSession, ends)), ordered)
+    rows = rows.repartitionById(number, F.col("shard").cast("int")).sortWithinPartitions(*key)
     schema = output_schema(
         docs,
         id_column,

@@ -18,7 +18,9 @@ CACHED_WORDS = 400_000
 
 # Latin letters that no normalisation composes or splits, then ASCII punctuation
 # other than the apostrophe, which starts contractions.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]*)")
+_LETTERS = "".join(chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and c not in (0xAA, 0xB5, 0xBA))
+_PUNCTUATION = "".join(chr(c) for c in range(0x21, 0x7F) if not chr(c).isalnum() and chr(c) != "'")
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -31,6 +33,19 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(0x100 + n) for n, b in enumerate(others)}
 
 
+def _parts(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Words as letters in lower case and the punctuation after them, which are encoded apart.
+
+    Words of any other form stay whole, with an empty second part.
+    """
+    letters = pc.ascii_rtrim(words, _PUNCTUATION)
+    punctuation = pc.utf8_ltrim(words, _LETTERS)
+    # Both together are as long as the word only if nothing else is in it.
+    sizes = pc.add(pc.binary_length(letters), pc.binary_length(punctuation))
+    plain = pc.equal(sizes, pc.binary_length(words))
+    return pc.if_else(plain, pc.utf8_lower(letters), words), pc.if_else(plain, punctuation, "")
+
+
 class WordEncoder:
     """Encodes texts word by word, which gives the ids that encoding them whole gives.
 
@@ -40,6 +55,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenize = self.tokenizer.model.tokenize
         self.cache: dict[str, bytes] = {}
         self.letters = _byte_letters()
         if self._whole("one\n two") != self._whole("one") + self._whole("two"):
@@ -48,40 +64,39 @@ class WordEncoder:
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word(self, word: str) -> bytes:
-        """The ids of a word. Its letters in lower case and its punctuation are words too."""
-        found = self.cache.get(word)
-        if found is None:
-            plain = _PLAIN_WORD.fullmatch(word)
-            if plain and (plain[2] or word != word.lower()):
-                found = self._word(plain[1].lower()) + (self._word(plain[2]) if plain[2] else b"")
-            elif plain:
-                letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-                found = array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
-            else:
-                found = array("I", self._whole(word)).tobytes()
-            if len(self.cache) < CACHED_WORDS:
-                self.cache[word] = found
+    def _part(self, part: str) -> bytes:
+        """The ids of a part of a word, as `_parts` returns them."""
+        if _PLAIN_WORD.fullmatch(part):
+            letters = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            found = array("I", [token.id for token in self.tokenize(letters)]).tobytes()
+        else:
+            found = array("I", self._whole(part)).tobytes()
+        if len(self.cache) < CACHED_WORDS:
+            self.cache[part] = found
         return found
 
+    def _coded(self, parts: pa.Array) -> pa.Array:
+        """The ids of each part; each distinct one is looked up once."""
+        parts = parts.dictionary_encode()
+        # Through numpy, as Arrow's own conversion to Python strings takes ten times as long.
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False)
+        coded = [
+            self._part(part) if found is None else found
+            for part, found in zip(distinct, map(self.cache.get, distinct), strict=True)
+        ]
+        return pa.array(coded, pa.large_binary()).take(parts.indices)
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of `texts`, `end_id` after each text, and the number of ids of each text."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        # Through numpy, as Arrow's own conversion to Python strings takes ten times as long.
-        coded = [self._word(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        coded.append(array("I", [end_id]).tobytes())
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        table = np.frombuffer(b"".join(coded), np.uint32)
+        coded = pc.binary_join_element_wise(*map(self._coded, _parts(words.dictionary)), pa.scalar(b"", pa.large_binary()))
+        coded = pa.concat_arrays([coded, pa.array([array("I", [end_id]).tobytes()], pa.large_binary())])
         # The end id is one more "word", placed after the last word of each text.
         word_ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
-        at = np.insert(words.indices.to_numpy(), word_ends, len(coded) - 1)
-        lengths = sizes[at]
-        ends = np.cumsum(lengths)
-        shift = (np.cumsum(sizes) - sizes)[at] - (ends - lengths)
-        ids = table[np.repeat(shift, lengths) + np.arange(len(shift) and ends[-1])]
-        text_ends = ends[word_ends + np.arange(len(word_ends))]
-        return ids, np.diff(text_ends, prepend=0)
+        _, offsets, ids = coded.take(pa.array(np.insert(words.indices.to_numpy(), word_ends, len(coded) - 1))).buffers()
+        ends = np.frombuffer(offsets, np.int64)[1:][word_ends + np.arange(len(word_ends))] // 4
+        return np.frombuffer(ids, np.uint32, ends[-1] if len(ends) else 0), np.diff(ends, prepend=0)
 
 
 @lru_cache(maxsize=1)
