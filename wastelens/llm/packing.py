@@ -37,7 +37,10 @@ SAMPLED = 50
 def _entries(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token, document and count for each token of each document, in this order."""
     doc = np.repeat(np.arange(len(sizes)), sizes)
-    pairs, counts = np.unique(ids.astype(np.int64) * len(sizes) + doc, return_counts=True)
+    # The narrowest type sorts fastest.
+    kind = np.min_scalar_type((int(ids.max(initial=0)) + 1) * len(sizes))
+    pairs, counts = np.unique(ids.astype(kind) * kind.type(len(sizes)) + doc.astype(kind), return_counts=True)
+    pairs = pairs.astype(np.int64)
     return pairs // len(sizes), pairs % len(sizes), counts
 
 
