@@ -232,6 +232,19 @@ def test_context_tells_apart_words_of_one_class(spark):
     assert max(row.score for row in language_model.score(shuffled, model).collect()) < min(row.score for row in found)
 
 
+def test_slopes_are_summed_by_feature():
+    draw = np.random.default_rng(7)
+    often = language_model.OFTEN
+    # Features met once, just as often as the limit, once more than that, and in most rows.
+    feature = np.repeat([9, 0, 65535, 300, 4, 5], [1, often, often + 1, 5000, 2, 1]).astype(np.uint16)
+    for batch in draw.permutation(feature), feature[:1], np.full(language_model.BATCH, 3, np.uint16):
+        rows = draw.normal(size=(len(batch), language_model.WIDTH)).astype(np.float32)
+        found, met, sums = language_model._sum_by(batch, rows)
+        assert dict(zip(found.tolist(), met.tolist(), strict=True)) == Counter(batch.tolist())
+        for number, total in zip(found, sums, strict=True):
+            assert total == pytest.approx(rows[batch == number].sum(axis=0, dtype=float), abs=1e-2)
+
+
 def test_language_model_of_no_documents(spark):
     docs = documents(spark, [])
     model = language_model.train(docs)

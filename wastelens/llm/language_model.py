@@ -47,6 +47,8 @@ TASK_TOKENS = 2_000_000
 RATE = 0.2
 # Squared slope that a feature starts with, so that its first texts don't decide alone.
 DAMPING = 3.0
+# Features met more often than this in a batch are summed one by one, the others together.
+OFTEN = 16
 
 
 def _ending_hashes(words: pa.Array, length: int) -> np.ndarray:
@@ -118,11 +120,32 @@ def _choices(groups: np.ndarray, before: np.ndarray, earlier: np.ndarray):
 def _scores(weights: np.ndarray, bias: np.ndarray, row: np.ndarray, features: np.ndarray) -> np.ndarray:
     """The score of every option; its exponential is in proportion to the option's chance."""
     scores = bias.take(row, axis=0)
+    # One array for all tables stays in the processor's cache. Every feature is in range, so nothing is clipped.
+    found = np.empty_like(scores)
     for table, feature in zip(weights, features, strict=True):
-        scores += table.take(feature, axis=0)
+        scores += table.take(feature, axis=0, out=found, mode="clip")
     return np.clip(scores, -60, 60, out=scores)
 
 
+def _sum_by(feature: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct features of a batch, how often each was met, and the sum of its rows."""
+    order = np.argsort(feature, kind="stable")
+    ordered = feature[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    met = np.append(starts[1:], len(order)) - starts
+    # Those met most come first, so that the ones with a next row are always the first few.
+    by_met = np.argsort((len(order) - met).astype(np.uint16), kind="stable")
+    starts, met = starts[by_met], met[by_met]
+    sums = rows.take(order[starts], axis=0)
+    often = np.count_nonzero(met > OFTEN)
+    for total, start, n in zip(sums, starts[:often].tolist(), met[:often].tolist(), strict=False):
+        rows.take(order[start : start + n], axis=0).sum(axis=0, out=total)
+    for k in range(1, OFTEN):
+        more = slice(often, np.count_nonzero(met > k))
+        sums[more] += rows.take(order[starts[more] + k], axis=0)
+    return ordered[starts], met, sums
+
+
 class Learner:
     """Weights of the three kinds of features, and how often (`met`) and how steeply each was changed."""
 
@@ -134,16 +157,15 @@ class Learner:
     def learn(self, row: np.ndarray, features: np.ndarray, chosen: np.ndarray) -> None:
         """One gradient step on a batch of choices, with a rate that falls for features seen often."""
         slopes = np.exp(_scores(self.weights, self.bias, row, features))
-        slopes *= -1 / slopes.sum(axis=1, keepdims=True)
+        slopes *= (-1 / np.einsum("ij->i", slopes))[:, None]
         slopes[np.arange(len(chosen)), chosen] += 1
         for weights, squares, met, feature in zip(self.weights, self.squares, self.met, features, strict=True):
-            order = np.argsort(feature, kind="stable")
-            first = np.flatnonzero(np.diff(feature[order].astype(np.int32), prepend=-1))
-            found = feature[order[first]]
-            step = np.add.reduceat(slopes.take(order, axis=0), first, axis=0)
+            found, times, step = _sum_by(feature, slopes)
             squares[found] += np.einsum("ij,ij->i", step, step) / (2 * WIDTH)
-            weights[found] += RATE / np.sqrt(squares[found])[:, None] * step
-            met[found] += np.diff(first, append=len(order))
+            step *= (RATE / np.sqrt(squares[found]))[:, None]
+            step += weights.take(found, axis=0)
+            weights[found] = step
+            met[found] += times
 
 
 @dataclass
@@ -244,7 +266,8 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
                 part = slice(at, at + BATCH)
                 for rows, features, chosen in _choices(groups[part], before[part], earlier[part]):
                     scores = _scores(weights, bias, rows, features)
-                    chances[part] += scores[np.arange(len(chosen)), chosen] - np.log(np.exp(scores).sum(axis=1))
+                    chances[part] += scores[np.arange(len(chosen)), chosen]
+                    chances[part] -= np.log(np.einsum("ij->i", np.exp(scores, out=scores)))
             starts = np.cumsum(sizes) - sizes
             text = np.repeat(np.arange(len(sizes)), sizes)
             # Other words are looked up in the table of all counts: once for each text with them.
